@@ -182,17 +182,25 @@ def activity_sessions(daily: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> Dat
 
 # ---------------------------------------------------------------- first alerts
 
-def first_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """One row per ``key``: the first by ``order``."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+def first_per_key(df: DataFrame, key: str, order: list[Column], columns: list[str]) -> DataFrame:
+    """One row per ``key`` with ``columns``: the first by ``order``.
+
+    A minimum over a struct led by the order columns, so Spark combines it
+    map-side: a key with a third of all rows still reaches the shuffle as
+    one partial row per task, not as one huge window partition.
+    """
+    rest = [c for c in columns if c != key]
+    ordered = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in rest])
+    return (df.groupBy(key).agg(F.min(ordered).alias("_first"))
+            .select(key, *[F.col(f"_first.{c}").alias(c) for c in rest])
+            .select(*columns))
 
 
 def alert_batch(batch: DataFrame, batch_id: int, alerts: str, key: str, qualifies: Column,
                 order: list[Column], columns: list[str]) -> None:
     """Write this batch's new alerts: the first qualifying arrival per key not alerted before."""
     spark = batch.sparkSession
-    fresh = first_per_key(batch.filter(qualifies), key, order).select(*columns)
+    fresh = first_per_key(batch.filter(qualifies), key, order, columns)
     if _exists(spark, alerts):
         earlier = spark.read.parquet(alerts).filter(F.col(BATCH) < batch_id).select(key)
         fresh = fresh.join(earlier, key, "left_anti")
@@ -230,3 +238,84 @@ def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
 def read_ingested_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """The ingested ledger table."""
     return read_ledger(spark, ledger)
+
+
+# ---------------------------------------------------------------- complete runs
+#
+# Each ``run_*`` function processes everything in the feed at ``feed`` with
+# state under ``state`` and returns the job's result table. Calling it again
+# with the same ``state`` resumes from the checkpoint: files already
+# processed are not read again, new ones are added.
+
+def _drain(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def run_ledger_ingest(spark: SparkSession, feed: str, state: str, *,
+                      files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+    """The deduplicated ledger: one row per ``trans_id``, its newest arrival."""
+    _drain(start_ledger_ingest(read_feed(spark, feed, files_per_trigger), f"{state}/ledger",
+                               f"{state}/checkpoint", buckets=buckets))
+    return read_ingested_ledger(spark, f"{state}/ledger").select(*TRANS.fieldNames())
+
+
+def _run_flows(spark: SparkSession, feed: str, state: str, grain: list[Column],
+               files_per_trigger: int | None, buckets: int) -> None:
+    _drain(start_flow_changes(read_feed(spark, feed, files_per_trigger), f"{state}/flows",
+                              f"{state}/checkpoint", grain, buckets=buckets))
+
+
+def run_monthly_flows(spark: SparkSession, feed: str, state: str, *,
+                      files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+    """Postings, deposits and withdrawals per account and posting month."""
+    _run_flows(spark, feed, state, monthly_grain(), files_per_trigger, buckets)
+    return (current_flows(spark, f"{state}/flows", ["account_id", "transaction_month"])
+            .select("account_id", "transaction_month", F.col("postings").cast("long").alias("postings"),
+                    F.col("deposits").cast("decimal(28,2)").alias("deposits"),
+                    F.col("withdrawals").cast("decimal(28,2)").alias("withdrawals")))
+
+
+def _daily(spark: SparkSession, feed: str, state: str, files_per_trigger: int | None,
+           buckets: int) -> DataFrame:
+    _run_flows(spark, feed, state, daily_grain(), files_per_trigger, buckets)
+    return current_flows(spark, f"{state}/flows", ["account_id", "date"])
+
+
+def run_daily_account_activity(spark: SparkSession, feed: str, state: str, *,
+                               files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+    """Postings and net flow (deposits minus withdrawals) per account and posting day."""
+    daily = _daily(spark, feed, state, files_per_trigger, buckets)
+    return daily.select("account_id", "date", F.col("postings").cast("long").alias("postings"),
+                        (F.col("deposits") - F.col("withdrawals")).cast("decimal(28,2)").alias("net_amount"))
+
+
+def run_activity_sessions(spark: SparkSession, feed: str, state: str, *,
+                          gap_days: int = SESSION_GAP_DAYS, files_per_trigger: int | None = None,
+                          buckets: int = 64) -> DataFrame:
+    """Activity sessions per account, from the daily flows the stream keeps current."""
+    daily = _daily(spark, feed, state, files_per_trigger, buckets)
+    return activity_sessions(daily, gap_days).select("account_id", "session_start", "session_end",
+                                                     "postings")
+
+
+def _run_alerts(spark: SparkSession, feed: str, state: str, rule, files_per_trigger: int | None) -> DataFrame:
+    key, qualifies, order, columns = rule
+    _drain(start_first_alerts(read_feed(spark, feed, files_per_trigger), f"{state}/alerts",
+                              f"{state}/checkpoint", key, qualifies, order, columns))
+    if not _exists(spark, f"{state}/alerts"):
+        return spark.createDataFrame([], read_feed(spark, feed).select(*columns).schema)
+    return read_alerts(spark, f"{state}/alerts").select(*columns)
+
+
+def run_overdraft_alerts(spark: SparkSession, feed: str, state: str, *,
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """One alert per account: its first overdrawn arrival."""
+    return _run_alerts(spark, feed, state, overdraft_rule(), files_per_trigger)
+
+
+def run_large_transaction_alerts(spark: SparkSession, feed: str, state: str, *,
+                                 threshold=LARGE_AMOUNT, files_per_trigger: int | None = None) -> DataFrame:
+    """One alert per posting whose amount reaches ``threshold``: its first such arrival."""
+    return _run_alerts(spark, feed, state, large_amount_rule(threshold), files_per_trigger)
