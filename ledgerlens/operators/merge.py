@@ -42,15 +42,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_batch(batch: DataFrame, table: str, *, key: str = "trans_id",
-                version: str = "loaded_at", buckets: int = 16) -> None:
+                version: str = "loaded_at", buckets: int = 16, exists: bool | None = None) -> None:
     """Merge ``batch`` into the ledger table at ``table`` by ``key``.
 
     ``batch`` must have the table's columns. The rewrite of a bucket happens
     at job commit, after every task has read the stored rows it needs.
+    ``exists`` says whether the table is already there; ``None`` looks.
     """
     spark = batch.sparkSession
     incoming = newest_per_key(batch, key, version).withColumn(BUCKET, bucket_of(key, buckets))
-    if _exists(spark, table):
+    if exists is None:
+        exists = _exists(spark, table)
+    if exists:
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
         stored = (spark.read.parquet(table)
                   .filter(F.col(BUCKET).isin(touched))
