@@ -31,6 +31,12 @@ def newest_per_key(df: DataFrame, key: str = "trans_id", version: str = "loaded_
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at ``path``, asked of its file system."""
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is not None:
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(target))
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
@@ -45,23 +51,32 @@ def merge_batch(batch: DataFrame, table: str, *, key: str = "trans_id",
                 version: str = "loaded_at", buckets: int = 16, exists: bool | None = None) -> None:
     """Merge ``batch`` into the ledger table at ``table`` by ``key``.
 
-    ``batch`` must have the table's columns. The rewrite of a bucket happens
-    at job commit, after every task has read the stored rows it needs.
+    ``batch`` must have the table's columns. Plan: the stored rows of the
+    buckets the batch touches (a semi-join against the batch's distinct
+    bucket numbers, at most ``buckets`` values, so broadcasting them is
+    safe) are unioned with the batch and shuffled once by bucket. The newest
+    version per key is then picked inside each bucket's partition, since a
+    window on (bucket, key) is already clustered by that shuffle, and each
+    bucket is rewritten as its own partition folder. The rewrite happens at
+    job commit, after every task has read the stored rows it needs.
     ``exists`` says whether the table is already there; ``None`` looks.
     """
     spark = batch.sparkSession
-    incoming = newest_per_key(batch, key, version).withColumn(BUCKET, bucket_of(key, buckets))
+    incoming = batch.withColumn(BUCKET, bucket_of(key, buckets))
     if exists is None:
         exists = _exists(spark, table)
+    rows = incoming
     if exists:
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
+        touched = incoming.select(BUCKET).distinct()
         stored = (spark.read.parquet(table)
-                  .filter(F.col(BUCKET).isin(touched))
+                  .join(F.broadcast(touched), BUCKET, "left_semi")
                   .select(*incoming.columns))
-        merged = newest_per_key(stored.unionByName(incoming), key, version)
-    else:
-        merged = incoming
-    (merged.repartition(BUCKET).sortWithinPartitions(key)
+        rows = stored.unionByName(incoming)
+    newest = Window.partitionBy(BUCKET, key).orderBy(F.col(version).desc())
+    merged = (rows.repartition(buckets, BUCKET)
+              .withColumn("_v", F.row_number().over(newest))
+              .filter("_v = 1").drop("_v"))
+    (merged.sortWithinPartitions(key)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(table))
 
