@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -123,17 +124,21 @@ def flow_batch(batch: DataFrame, batch_id: int, state: str, grain: list[Column],
     ledger, changes, progress = f"{state}/ledger", f"{state}/changes", f"{state}/progress"
     if str(batch_id) in applied_batches(spark, progress):
         return
-    incoming = newest_per_key(batch.select(*_FLOW_STATE))
+    # Read twice below (changes, then the merge): keep one copy instead of
+    # scanning the batch's files again. Lost blocks are recomputed from them.
+    incoming = newest_per_key(batch.select(*_FLOW_STATE)).persist(StorageLevel.MEMORY_AND_DISK)
     stored = None
-    if _exists(spark, ledger):
+    exists = _exists(spark, ledger)
+    if exists:
         keys = incoming.select(F.col("trans_id").alias("_k")).distinct()
         stored = (spark.read.parquet(ledger)
                   .join(keys.withColumn(BUCKET, bucket_of("_k", buckets)), BUCKET)
                   .filter(F.col("trans_id") == F.col("_k"))
                   .select(*_FLOW_STATE))
     write_batch_partition(flow_changes(incoming, stored, grain), changes, batch_id)
-    merge_batch(incoming, ledger, buckets=buckets)
+    merge_batch(incoming, ledger, buckets=buckets, exists=exists)
     record_batch(spark, progress, str(batch_id))
+    incoming.unpersist()
 
 
 def start_flow_changes(feed: DataFrame, state: str, checkpoint: str, grain: list[Column], *,
