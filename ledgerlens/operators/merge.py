@@ -54,10 +54,12 @@ def merge_batch(batch: DataFrame, table: str, *, key: str = "trans_id",
     ``batch`` must have the table's columns. Plan: the stored rows of the
     buckets the batch touches (a semi-join against the batch's distinct
     bucket numbers, at most ``buckets`` values, so broadcasting them is
-    safe) are unioned with the batch and shuffled once by bucket. The newest
-    version per key is then picked inside each bucket's partition, since a
-    window on (bucket, key) is already clustered by that shuffle, and each
-    bucket is rewritten as its own partition folder. The rewrite happens at
+    safe) are unioned with the batch and shuffled once by (bucket, key),
+    which already clusters the window on (bucket, key) that picks the newest
+    version per key. A bucket is thus spread over many tasks and no task
+    grows with the bucket's size; adaptive execution sizes the task count
+    from the data. Each bucket is rewritten as its own partition folder.
+    The rewrite happens at
     job commit, after every task has read the stored rows it needs.
     ``exists`` says whether the table is already there; ``None`` looks.
     """
@@ -73,7 +75,7 @@ def merge_batch(batch: DataFrame, table: str, *, key: str = "trans_id",
                   .select(*incoming.columns))
         rows = stored.unionByName(incoming)
     newest = Window.partitionBy(BUCKET, key).orderBy(F.col(version).desc())
-    merged = (rows.repartition(buckets, BUCKET)
+    merged = (rows.repartition(BUCKET, key)
               .withColumn("_v", F.row_number().over(newest))
               .filter("_v = 1").drop("_v"))
     (merged.sortWithinPartitions(key)
