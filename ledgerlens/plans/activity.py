@@ -140,6 +140,29 @@ def month_end_balances(spark: SparkSession, base: str) -> DataFrame:
                        "closing_balance DECIMAL(18,2), postings BIGINT")
 
 
+def balance_history(ledger: DataFrame) -> DataFrame:
+    """Closing balance per account and posting day, with the days it stays valid.
+
+    One row per account and day with a reported balance: the balance of the
+    day's last posting (by ``trans_id``), valid from that day until the day
+    before the account's next such day (``valid_to`` is NULL for the latest).
+    The daily closing is a grouped ``max_by``, combined map-side; the window
+    that finds the next day then holds one row per day of an account, so it
+    is bounded by the posting calendar, however many postings an account has.
+    """
+    days = (ledger.filter(F.col("account_id").isNotNull() & F.col("balance").isNotNull())
+            .groupBy("account_id", F.col("date").alias("valid_from"))
+            .agg(F.max_by("balance", "trans_id").alias("closing_balance")))
+    nxt = F.lead("valid_from").over(Window.partitionBy("account_id").orderBy("valid_from"))
+    return days.withColumn("valid_to", F.date_sub(nxt, 1))
+
+
+def account_balance_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each account's closing balance as validity intervals, for balance-at-date lookups."""
+    df = balance_history(current_ledger(BankTables(spark, base).trans))
+    return conform(df, "account_id BIGINT, valid_from DATE, valid_to DATE, closing_balance DECIMAL(18,2)")
+
+
 def yearly_turnover_growth(spark: SparkSession, base: str) -> DataFrame:
     """Yearly inflow and outflow per account with inflow growth on the previous year."""
     t = BankTables(spark, base)
@@ -260,6 +283,13 @@ SELECT account_id, strftime(date, '%Y-%m') AS transaction_month,
        arg_max_null(balance, (date, trans_id)) AS closing_balance, count(*) AS postings
 FROM ledger WHERE account_id IS NOT NULL GROUP BY ALL""")
 
+ACCOUNT_BALANCE_HISTORY_SQL = with_ledger("""
+SELECT account_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY account_id ORDER BY valid_from) - 1 AS valid_to,
+       closing_balance
+FROM (SELECT account_id, date AS valid_from, arg_max(balance, trans_id) AS closing_balance
+      FROM ledger WHERE account_id IS NOT NULL AND balance IS NOT NULL GROUP BY ALL)""")
+
 YEARLY_TURNOVER_GROWTH_SQL = with_ledger("""
 SELECT y.*, p.inflow AS prev_inflow,
        CAST(y.inflow AS DOUBLE) / nullif(CAST(p.inflow AS DOUBLE), 0) - 1 AS inflow_growth
