@@ -48,20 +48,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_batch(batch: DataFrame, table: str, *, key: str = "trans_id",
-                version: str = "loaded_at", buckets: int = 16, exists: bool | None = None) -> None:
+                version: str = "loaded_at", buckets: int = 16, splits: int = 1,
+                exists: bool | None = None) -> None:
     """Merge ``batch`` into the ledger table at ``table`` by ``key``.
 
     ``batch`` must have the table's columns. Plan: the stored rows of the
     buckets the batch touches (a semi-join against the batch's distinct
     bucket numbers, at most ``buckets`` values, so broadcasting them is
-    safe) are unioned with the batch and shuffled once by (bucket, key),
-    which already clusters the window on (bucket, key) that picks the newest
-    version per key. A bucket is thus spread over many tasks and no task
-    grows with the bucket's size; adaptive execution sizes the task count
-    from the data. Each bucket is rewritten as its own partition folder.
-    The rewrite happens at
-    job commit, after every task has read the stored rows it needs.
-    ``exists`` says whether the table is already there; ``None`` looks.
+    safe) are unioned with the batch and shuffled once by bucket and split,
+    where ``splits`` cuts every bucket into that many tasks by a second hash
+    of the key. The window that picks the newest version per key is
+    partitioned by (bucket, split, key), so that one shuffle already serves
+    it. Each bucket is rewritten as its own partition folder with ``splits``
+    files. Size ``buckets * splits`` so a task holds about a gigabyte of the
+    touched buckets: ``splits=1`` suits small tables, a ledger of many
+    terabytes wants thousands of tasks. The rewrite happens at job commit,
+    after every task has read the stored rows it needs. ``exists`` says
+    whether the table is already there; ``None`` looks.
     """
     spark = batch.sparkSession
     incoming = batch.withColumn(BUCKET, bucket_of(key, buckets))
@@ -74,10 +77,11 @@ def merge_batch(batch: DataFrame, table: str, *, key: str = "trans_id",
                   .join(F.broadcast(touched), BUCKET, "left_semi")
                   .select(*incoming.columns))
         rows = stored.unionByName(incoming)
-    newest = Window.partitionBy(BUCKET, key).orderBy(F.col(version).desc())
-    merged = (rows.repartition(BUCKET, key)
+    rows = rows.withColumn("_split", F.pmod(F.hash(F.col(key)), F.lit(splits)))
+    newest = Window.partitionBy(BUCKET, "_split", key).orderBy(F.col(version).desc())
+    merged = (rows.repartition(buckets * splits, BUCKET, "_split")
               .withColumn("_v", F.row_number().over(newest))
-              .filter("_v = 1").drop("_v"))
+              .filter("_v = 1").drop("_v", "_split"))
     (merged.sortWithinPartitions(key)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(table))
