@@ -32,10 +32,9 @@ def newest_per_key(df: DataFrame, key: str = "trans_id", version: str = "loaded_
 
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written at ``path``, asked of its file system."""
-    jvm = getattr(spark.sparkContext, "_jvm", None)
-    if jvm is not None:
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    handle = _fs(spark, path)
+    if handle is not None:
+        fs, target = handle
         return bool(fs.exists(target))
     try:
         spark.read.parquet(path).limit(0).collect()
@@ -87,15 +86,40 @@ def merge_batch(batch: DataFrame, table: str, *, key: str = "trans_id",
      .partitionBy(BUCKET).parquet(table))
 
 
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path object, or ``None`` without a JVM."""
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is None:
+        return None
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def applied_batches(spark: SparkSession, progress: str) -> set[str]:
-    """Batch labels already merged, read from the progress table."""
+    """Batch labels already merged: the marker files in the progress folder."""
+    handle = _fs(spark, progress)
+    if handle is not None:
+        fs, target = handle
+        if not fs.exists(target):
+            return set()
+        return {status.getPath().getName() for status in fs.listStatus(target)
+                if not status.getPath().getName().startswith((".", "_"))}
     if not _exists(spark, progress):
         return set()
     return {r[0] for r in spark.read.parquet(progress).select("batch").collect()}
 
 
 def record_batch(spark: SparkSession, progress: str, label: str) -> None:
-    """Record that batch ``label`` has been merged."""
+    """Record that batch ``label`` has been merged, as an empty marker file named after it.
+
+    Creating one small file is atomic on HDFS and object stores alike, and
+    needs no Spark job.
+    """
+    handle = _fs(spark, progress)
+    if handle is not None:
+        fs, target = handle
+        fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, label), True).close()
+        return
     spark.createDataFrame([(label,)], "batch STRING").write.mode("append").parquet(progress)
 
 

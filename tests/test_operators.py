@@ -155,3 +155,19 @@ def test_component_labels_equal_union_find(spark):
     df = spark.createDataFrame(edges, "client_id long, account_id long")
     clients, _ = component_labels(df)
     assert {r.client_id: r.label for r in clients.collect()} == want
+
+
+def test_merge_feed_resumes_with_a_growing_feed(spark):
+    from ledgerlens.plans.quality import merge_feed
+
+    t0 = dt.datetime(2021, 1, 1)
+    rnd = random.Random(9)
+    minutes = rnd.sample(range(0, 60 * 24 * 120), 300)  # distinct arrival times over four months
+    rows = [(rnd.randint(1, 80), rnd.randint(0, 9), t0 + dt.timedelta(minutes=m)) for m in minutes]
+    rows += rows[:20]  # exact copies
+    cut = t0 + dt.timedelta(days=45)  # the middle of the second month
+    table = fresh_path(spark, "feed-merge-test")
+    merge_feed(_feed(spark, [r for r in rows if r[2] < cut]), table, buckets=4)
+    merged = merge_feed(_feed(spark, rows), table, buckets=4)
+    got = sorted(tuple(r) for r in merged.select("trans_id", "amount", "loaded_at").collect())
+    assert got == _newest(rows)
