@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import clean_code
+from ledgerlens.sources.storage import reliable_checkpoint
 
 CODE_COLUMNS = ("type", "operation", "k_symbol")
 
@@ -48,3 +49,19 @@ def clean_codes(trans: DataFrame) -> DataFrame:
 def current_ledger(trans: DataFrame) -> DataFrame:
     """The valid ledger: latest version of each posting with cleaned codes."""
     return clean_codes(latest_versions(trans))
+
+
+ANALYSIS_COLUMNS = ("trans_id", "account_id", "date", "type", "operation", "amount", "balance",
+                    "k_symbol")
+
+
+def shared_ledger(trans: DataFrame, columns: tuple[str, ...] = ANALYSIS_COLUMNS) -> DataFrame:
+    """The valid ledger, restricted to ``columns``, stored once for several consumers.
+
+    A job that reads the ledger in several branches (totals, tiles, risk rows)
+    would otherwise repeat the full-feed shuffle of :func:`latest_versions`
+    for each branch, since tile checkpoints run as jobs of their own. Storing
+    the pruned ledger once in the shared checkpoint folder costs one write and
+    turns every later use into a plain scan.
+    """
+    return reliable_checkpoint(current_ledger(trans).select(*columns))

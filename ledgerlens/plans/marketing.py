@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import OUTFLOW_TYPES
 from ledgerlens.functions.shape import conform
-from ledgerlens.operators.ledger import current_ledger
+from ledgerlens.operators.ledger import shared_ledger
 from ledgerlens.operators.tiling import exact_ntiles
 from ledgerlens.plans.risk import _labelled, reduce_severity, risk_factors
 from ledgerlens.plans.sql import with_ledger
@@ -76,7 +76,7 @@ def marketing_flags(account: DataFrame, ledger: DataFrame, loan: DataFrame,
 def marketing_segments(spark: SparkSession, base: str) -> DataFrame:
     """Four marketing flags per account of the register."""
     t = BankTables(spark, base)
-    return conform(marketing_flags(t.account, current_ledger(t.trans), t.loan), MARKETING_COLUMNS)
+    return conform(marketing_flags(t.account, shared_ledger(t.trans), t.loan), MARKETING_COLUMNS)
 
 
 # Reference SQL for the job above.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.demographics import as_date
 from ledgerlens.functions.shape import conform
-from ledgerlens.operators.ledger import current_ledger
+from ledgerlens.operators.ledger import shared_ledger
 from ledgerlens.plans.risk import _labelled, reduce_alphabetical, risk_factors
 from ledgerlens.plans.segments import segments
 from ledgerlens.plans.spending import account_totals
@@ -35,7 +35,7 @@ def owners(disp: DataFrame) -> DataFrame:
 
 def account_overview(t: BankTables, as_of=AS_OF) -> DataFrame:
     """The wide per-account row over the register ``t.account``."""
-    ledger = current_ledger(t.trans)
+    ledger = shared_ledger(t.trans)
     totals = account_totals(ledger).select("account_id", "total_transactions", "total_inflows",
                                            "total_outflows", "min_balance")
     segment = segments(ledger).select("account_id", "customer_segment")
