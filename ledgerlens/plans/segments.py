@@ -193,6 +193,34 @@ def region_segment_mix(spark: SparkSession, base: str) -> DataFrame:
     return conform(df, "region STRING, customer_segment STRING, accounts BIGINT, share DOUBLE")
 
 
+def district_churn_vs_unemployment(spark: SparkSession, base: str, threshold: int = 3) -> DataFrame:
+    """Share of churn-risk accounts per district beside the district's labour figures.
+
+    The churn flag is the low-balance rule of :func:`churn_by_rows`. Each
+    flagged account is placed in its district through the account register,
+    and accounts the register does not know are kept under a NULL district.
+    ``unemployment_rate`` is the later year's rate, or the earlier year's
+    where that is missing. The per-district table is then small (one row per
+    district), and the account-level work is one key join and a map-side
+    combined count.
+    """
+    t = BankTables(spark, base)
+    churn = churn_by_rows(balance_tiers(current_ledger(t.trans)), threshold)
+    placed = churn.join(t.account.select("account_id", "district_id"), "account_id", "left")
+    per_district = (placed.groupBy("district_id")
+                    .agg(F.count(F.lit(1)).alias("accounts"),
+                         F.count_if(F.col("churn_risk_flag") == "At Risk").alias("at_risk_accounts"))
+                    .withColumn("at_risk_share", F.col("at_risk_accounts") / F.col("accounts")))
+    labour = t.district.select(
+        F.col("A1").alias("district_id"), F.col("A2").alias("district_name"), F.col("A3").alias("region"),
+        F.coalesce(F.col("A13"), F.trim("A12").try_cast("double")).alias("unemployment_rate"),
+        F.col("A11").alias("avg_salary"), F.col("A10").alias("urban_share"))
+    df = per_district.join(labour, "district_id", "left")
+    return conform(df, "district_id INT, district_name STRING, region STRING, accounts BIGINT, "
+                       "at_risk_accounts BIGINT, at_risk_share DOUBLE, unemployment_rate DOUBLE, "
+                       "avg_salary INT, urban_share DOUBLE")
+
+
 # Reference SQL for the jobs above.
 _TIERS = """
 tiers AS (
@@ -270,3 +298,17 @@ FROM seg s
 LEFT JOIN account a ON a.account_id = s.account_id
 LEFT JOIN district d ON d.A1 = a.district_id
 GROUP BY ALL""", _RANKS)
+
+DISTRICT_CHURN_VS_UNEMPLOYMENT_SQL = """
+WITH churn (account_id, low_balance_months, total_months, churn_risk_flag) AS (""" + LOW_BALANCE_CHURN_SQL + """),
+placed AS (
+    SELECT c.*, a.district_id FROM churn c LEFT JOIN account a ON a.account_id = c.account_id),
+per_district AS (
+    SELECT district_id, count(*) AS accounts,
+           count(*) FILTER (WHERE churn_risk_flag = 'At Risk') AS at_risk_accounts
+    FROM placed GROUP BY district_id)
+SELECT p.district_id, d.A2 AS district_name, d.A3 AS region, p.accounts, p.at_risk_accounts,
+       p.at_risk_accounts / p.accounts AS at_risk_share,
+       coalesce(d.A13, TRY_CAST(trim(d.A12) AS DOUBLE)) AS unemployment_rate,
+       d.A11 AS avg_salary, d.A10 AS urban_share
+FROM per_district p LEFT JOIN district d ON d.A1 = p.district_id"""
