@@ -114,28 +114,33 @@ def flow_batch(batch: DataFrame, batch_id: int, state: str, grain: list[Column],
                buckets: int = 64) -> None:
     """Apply one feed batch to the flow change log kept under ``state``.
 
-    Order: the batch's changes are written first (against the ledger as it
-    was before the batch), then the batch is merged into the state ledger,
-    then the batch id is recorded. A replay of a recorded batch is skipped; a
-    replay of an unrecorded one recomputes the same changes and overwrites
-    its own partition.
+    Order: the batch's changes are written (against the ledger as it was
+    before the batch) and marked as written; then the batch is merged into
+    the state ledger; then the batch id is recorded. A replay of a recorded
+    batch is skipped. A replay whose changes are marked only redoes the
+    merge, which is harmless; it must not recompute them, because the ledger
+    may already hold the batch. A replay without the mark recomputes the
+    same changes and overwrites its own partition.
     """
     spark = batch.sparkSession
     ledger, changes, progress = f"{state}/ledger", f"{state}/changes", f"{state}/progress"
-    if str(batch_id) in applied_batches(spark, progress):
+    marks = applied_batches(spark, progress)
+    if str(batch_id) in marks:
         return
     # Read twice below (changes, then the merge): keep one copy instead of
     # scanning the batch's files again. Lost blocks are recomputed from them.
     incoming = newest_per_key(batch.select(*_FLOW_STATE)).persist(StorageLevel.MEMORY_AND_DISK)
-    stored = None
     exists = _exists(spark, ledger)
-    if exists:
-        keys = incoming.select(F.col("trans_id").alias("_k")).distinct()
-        stored = (spark.read.parquet(ledger)
-                  .join(keys.withColumn(BUCKET, bucket_of("_k", buckets)), BUCKET)
-                  .filter(F.col("trans_id") == F.col("_k"))
-                  .select(*_FLOW_STATE))
-    write_batch_partition(flow_changes(incoming, stored, grain), changes, batch_id)
+    if f"changes-{batch_id}" not in marks:
+        stored = None
+        if exists:
+            keys = incoming.select(F.col("trans_id").alias("_k")).distinct()
+            stored = (spark.read.parquet(ledger)
+                      .join(keys.withColumn(BUCKET, bucket_of("_k", buckets)), BUCKET)
+                      .filter(F.col("trans_id") == F.col("_k"))
+                      .select(*_FLOW_STATE))
+        write_batch_partition(flow_changes(incoming, stored, grain), changes, batch_id)
+        record_batch(spark, progress, f"changes-{batch_id}")
     merge_batch(incoming, ledger, buckets=buckets, exists=exists)
     record_batch(spark, progress, str(batch_id))
     incoming.unpersist()

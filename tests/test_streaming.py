@@ -164,3 +164,25 @@ def test_replayed_flow_batch_counts_once(spark, rows):
     got = jobs.current_flows(spark, state, ["account_id", "date"])
     want = {k: v[0] for k, v in _daily(rows[:80]).items()}
     assert {(r.account_id, r.date): r.postings for r in got.collect()} == want
+
+
+def test_flow_batch_survives_a_stop_between_merge_and_record(spark, rows, monkeypatch):
+    state = fresh_path(spark, "stop-test")
+    first = spark.createDataFrame(rows[:80], TRANS)
+    second = spark.createDataFrame(rows[80:160], TRANS)
+    jobs.flow_batch(first, 0, state, jobs.daily_grain(), buckets=4)
+    real_record = jobs.record_batch
+
+    def stop_before_done(spark_, progress, label):
+        if label == "1":
+            raise RuntimeError("stopped")  # a stop after the merge, before the batch is recorded
+        real_record(spark_, progress, label)
+
+    monkeypatch.setattr(jobs, "record_batch", stop_before_done)
+    with pytest.raises(RuntimeError):
+        jobs.flow_batch(second, 1, state, jobs.daily_grain(), buckets=4)
+    monkeypatch.setattr(jobs, "record_batch", real_record)
+    jobs.flow_batch(second, 1, state, jobs.daily_grain(), buckets=4)
+    got = jobs.current_flows(spark, state, ["account_id", "date"])
+    want = {k: v[0] for k, v in _daily(rows[:160]).items()}
+    assert {(r.account_id, r.date): r.postings for r in got.collect()} == want
