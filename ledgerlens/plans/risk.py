@@ -148,6 +148,28 @@ def loan_portfolio_by_district(spark: SparkSession, base: str) -> DataFrame:
                        "total_principal DECIMAL(28,2), mean_duration DOUBLE")
 
 
+def loan_arrears_by_cohort(spark: SparkSession, base: str) -> DataFrame:
+    """Loans in arrears by grant year and term, to follow portfolio quality over time.
+
+    A loan is labelled when its status (trimmed, upper-cased) is A, B, C or
+    D, and in arrears when it is B (finished unpaid) or D (running in
+    arrears). ``arrears_share`` is the arrears count over the labelled loans
+    of the cohort, NULL when it has none. One grouped aggregation of the
+    loan table, combined map-side, with one row per (year, term) present.
+    """
+    loan = BankTables(spark, base).loan
+    status = F.upper(F.trim("status"))
+    labelled = F.count_if(status.isin("A", "B", "C", "D"))
+    arrears = F.count_if(status.isin("B", "D"))
+    df = (loan.groupBy(F.year("date").alias("grant_year"), "duration")
+          .agg(F.count(F.lit(1)).alias("loans"), labelled.alias("labelled_loans"),
+               arrears.alias("in_arrears"), F.sum("amount").alias("total_principal"))
+          .withColumn("arrears_share", F.try_divide(F.col("in_arrears").cast("double"),
+                                                    F.col("labelled_loans").cast("double"))))
+    return conform(df, "grant_year INT, duration INT, loans BIGINT, labelled_loans BIGINT, "
+                       "in_arrears BIGINT, arrears_share DOUBLE, total_principal DECIMAL(28,2)")
+
+
 def loan_affordability(spark: SparkSession, base: str) -> DataFrame:
     """Each loan's monthly instalment against its account's mean monthly income."""
     t = BankTables(spark, base)
@@ -238,6 +260,15 @@ SELECT a.district_id, upper(trim(l.status)) AS status, count(*) AS loans,
 FROM loan l LEFT JOIN account a ON a.account_id = l.account_id
 GROUP BY ALL"""
 
+LOAN_ARREARS_BY_COHORT_SQL = """
+SELECT CAST(year(date) AS INT) AS grant_year, duration, count(*) AS loans,
+       count(*) FILTER (WHERE upper(trim(status)) IN ('A', 'B', 'C', 'D')) AS labelled_loans,
+       count(*) FILTER (WHERE upper(trim(status)) IN ('B', 'D')) AS in_arrears,
+       CAST(count(*) FILTER (WHERE upper(trim(status)) IN ('B', 'D')) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE upper(trim(status)) IN ('A', 'B', 'C', 'D')), 0) AS arrears_share,
+       sum(amount) AS total_principal
+FROM loan GROUP BY ALL"""
+
 LOAN_AFFORDABILITY_SQL = with_ledger("""
 SELECT l.loan_id, l.account_id, l.payments, coalesce(m.active_months, 0) AS active_months,
        CAST(m.inflow AS DOUBLE) / m.active_months AS mean_monthly_inflow,
