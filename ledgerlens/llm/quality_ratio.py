@@ -58,18 +58,17 @@ def _repeated_words(words: Column) -> Column:
     return _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(covered(w)))
 
 
-def text_counts(text: str = "text") -> dict[str, Column]:
-    """Counts over a whole text, each as a long; a null text counts as having no words."""
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def text_counts(text: str = "text") -> Column:
+    """The ``COUNTS`` of a whole text as a struct of longs; a null text counts as having no words."""
     whole = F.coalesce(F.col(text), F.lit(""))
     words = F.filter(F.split(whole, _SPACE), lambda w: w != "")
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    return {name: c.cast("long") for name, c in {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.regexp_replace(whole, _SPACE, "")),
-        "n_symbols": F.length(F.regexp_replace(whole, r"[^#*$%&|<>]+", "")),
-        "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
-        "n_repeat_words": _let(words, _repeated_words),
-    }.items()}
+    symbols = F.length(F.regexp_replace(whole, r"[^#*$%&|<>]+", ""))
+    return _let(words, lambda w: _let(lines, lambda x: F.struct(*[c.cast("long").alias(name) for name, c in zip(COUNTS, (
+        F.size(w), F.length(F.array_join(w, "")), symbols, F.size(x) - F.size(F.array_distinct(x)), _repeated_words(w)))])))
 
 
 def _grams(text: str = "text") -> Column:
@@ -77,8 +76,8 @@ def _grams(text: str = "text") -> Column:
     tokens = F.transform(F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(_TOKEN), F.lit(0)),
                          lambda t: F.xxhash64(t))
     bucket = lambda h: h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
-    return _let(tokens, lambda t: F.flatten(F.transform(t, lambda h, i: F.when(
-        i + 1 < F.size(t), F.array(bucket(h), bucket(F.xxhash64(h, F.get(t, i + 1))))).otherwise(F.array(bucket(h))))))
+    return _let(tokens, lambda t: F.concat(F.transform(t, bucket), F.transform(
+        F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0))), lambda h, i: bucket(F.xxhash64(h, F.get(t, i + 1))))))
 
 
 def bucket_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -109,13 +108,15 @@ def judge(documents: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_R
     keys = [F.col("doc_id"), F.xxhash64("text").alias("version")]
     # BUCKETS rows of two numbers.
     ratios = F.broadcast(bucket_ratios(documents, trusted))
-    scores = (documents.select(*keys, F.explode(_grams()).alias("bucket")).join(ratios, "bucket")
+    # The hash is taken before the n-grams become rows, so once per text.
+    scores = (documents.select(*keys, _grams().alias("grams"))
+              .select("doc_id", "version", F.explode("grams").alias("bucket")).join(ratios, "bucket")
               .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.avg("ratio").alias("ratio")))
-    counted = documents.select(*keys, *[c.alias(name) for name, c in text_counts().items()])
+    counted = documents.select(*keys, text_counts().alias("counts")).select("doc_id", "version", "counts.*")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     ratio = F.coalesce("ratio", F.lit(0.0))
     return (counted.join(scores, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")), "left")
-            .select("doc_id", *text_counts(), failed.alias("base_failed"),
+            .select("doc_id", *COUNTS, failed.alias("base_failed"),
                     (~failed & (ratio >= least_ratio)).alias("kept"), ratio.alias("ratio")))
 
 
