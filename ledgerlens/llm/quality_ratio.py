@@ -25,7 +25,7 @@ LEAST_RATIO = -0.25      # nats per n-gram
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
-_SMOOTHING = 1.0
+_PRIOR_TOKENS = 1000.0    # weight of the corpus itself in the trusted distribution, against chance
 _SPACE = r"[\x20\x09-\x0D]+"
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 
@@ -93,8 +93,9 @@ def bucket_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.sum("t").alias("target")))
     counts = stored(counts, "bucket-counts")
     total = counts.agg(F.sum("raw").alias("r"), F.sum("target").alias("t")).first()
-    share = lambda c, n: (F.col(c) + _SMOOTHING) / F.lit(float((n or 0) + _SMOOTHING * BUCKETS))
-    return counts.select("bucket", F.log(share("target", total["t"]) / share("raw", total["r"])).alias("ratio"))
+    common = F.col("raw") / F.lit(float(total["r"] or 1))
+    trust = (F.col("target") + _PRIOR_TOKENS * common) / F.lit(float((total["t"] or 0) + _PRIOR_TOKENS))
+    return counts.select("bucket", F.log(trust / common).alias("ratio"))
 
 
 def judge(documents: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 900_000
 _TOGETHER = 1 << 20  # word occurrences that are expanded at a time
 
 
@@ -30,18 +30,22 @@ class WordCodes:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def _keep_only(self, words: list[str]) -> None:
+        """Forget all words but ``words``, which are known."""
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        sizes = self.ends[at + 1] - self.ends[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        self.ids = self.ids[np.repeat(self.ends[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        self.known, self.ends = dict(zip(words, range(len(words)))), ends
+
     def _learn(self, words: list[str]) -> None:
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self._forget()
-            new = words
+            self._keep_only([w for w in words if w in self.known])
         if not new:
             return
         found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
