@@ -1,27 +1,21 @@
-"""Merging batches of feed rows into a keyed ledger table.
+"""A keyed ledger table that grows by batches and is resolved when it is read.
 
-The ledger table is Parquet, partitioned by a hash bucket of the key. A batch
-is merged by reading only the buckets it touches, keeping the newest version
-of every key among the stored rows and the batch, and rewriting just those
-buckets (dynamic partition overwrite). An arrival that is not newer than the
-stored row changes nothing, so applying a batch twice gives the same table:
-a restarted job may safely re-apply the batch it was interrupted in.
+Each batch of feed rows is written beside the earlier ones, in a partition of its own.
+Nothing that is stored is ever rewritten or moved, so a batch costs in proportion to its own
+size, and a stop at any point can only leave the current batch incomplete. Applying that
+batch again replaces its partition and nothing else.
 
-Applied batches are recorded in a small progress table beside the ledger;
-a restarted run skips the batches listed there and resumes with the next.
+Reading keeps the newest version of every key. Only copies and corrections, a few rows in a
+hundred, are stored beyond the ledger itself, so there is nothing to compact.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-BUCKET = "_bucket"
-
-
-def bucket_of(key: str, buckets: int) -> F.Column:
-    """Hash bucket of a key column."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+BATCH = "batch_id"
 
 
 def newest_per_key(df: DataFrame, key: str = "trans_id", version: str = "loaded_at") -> DataFrame:
@@ -30,99 +24,56 @@ def newest_per_key(df: DataFrame, key: str = "trans_id", version: str = "loaded_
     return df.withColumn("_v", F.row_number().over(w)).filter("_v = 1").drop("_v")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written at ``path``, asked of its file system."""
-    handle = _fs(spark, path)
-    if handle is not None:
-        fs, target = handle
-        return bool(fs.exists(target))
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as err:  # an absent path surfaces as an analysis error
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
-def merge_batch(batch: DataFrame, table: str, *, key: str = "trans_id",
-                version: str = "loaded_at", buckets: int = 16, splits: int = 1,
-                exists: bool | None = None) -> None:
-    """Merge ``batch`` into the ledger table at ``table`` by ``key``.
-
-    ``batch`` must have the table's columns. Plan: the stored rows of the
-    buckets the batch touches (a semi-join against the batch's distinct
-    bucket numbers, at most ``buckets`` values, so broadcasting them is
-    safe) are unioned with the batch and shuffled once by bucket and split,
-    where ``splits`` cuts every bucket into that many tasks by a second hash
-    of the key. The window that picks the newest version per key is
-    partitioned by (bucket, split, key), so that one shuffle already serves
-    it. Each bucket is rewritten as its own partition folder with ``splits``
-    files. Size ``buckets * splits`` so a task holds about a gigabyte of the
-    touched buckets: ``splits=1`` suits small tables, a ledger of many
-    terabytes wants thousands of tasks. The rewrite happens at job commit,
-    after every task has read the stored rows it needs. ``exists`` says
-    whether the table is already there; ``None`` looks.
-    """
-    spark = batch.sparkSession
-    incoming = batch.withColumn(BUCKET, bucket_of(key, buckets))
-    if exists is None:
-        exists = _exists(spark, table)
-    rows = incoming
-    if exists:
-        touched = incoming.select(BUCKET).distinct()
-        stored = (spark.read.parquet(table)
-                  .join(F.broadcast(touched), BUCKET, "left_semi")
-                  .select(*incoming.columns))
-        rows = stored.unionByName(incoming)
-    rows = rows.withColumn("_split", F.pmod(F.hash(F.col(key)), F.lit(splits)))
-    newest = Window.partitionBy(BUCKET, "_split", key).orderBy(F.col(version).desc())
-    merged = (rows.repartition(buckets * splits, BUCKET, "_split")
-              .withColumn("_v", F.row_number().over(newest))
-              .filter("_v = 1").drop("_v", "_split"))
-    (merged.sortWithinPartitions(key)
+def write_batch(df: DataFrame, path: str, batch: int | str) -> None:
+    """Write ``df`` as the partition of ``batch``, replacing what an earlier attempt left there."""
+    (df.withColumn(BATCH, F.lit(batch))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
+     .partitionBy(BATCH).parquet(path))
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """All rows written to ``path``, or those of batches numbered below ``before``.
+
+    The schema is declared, so a table whose batches were all empty reads as empty, and so does
+    one that has not been written yet.
+    """
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    kind = T.StringType() if before is None else T.LongType()
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, kind)])).parquet(path)
+    return (rows if before is None else rows.filter(F.col(BATCH) < before)).drop(BATCH)
+
+
+def read_ledger(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The ledger kept at ``table``: the newest version of each posting."""
+    return newest_per_key(read_batches(spark, table, schema))
 
 
 def _fs(spark: SparkSession, path: str):
-    """The Hadoop file system of ``path`` and the path object, or ``None`` without a JVM."""
-    jvm = getattr(spark.sparkContext, "_jvm", None)
-    if jvm is None:
-        return None
-    target = jvm.org.apache.hadoop.fs.Path(path)
+    """The Hadoop file system of ``path`` and the path object."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _fs(spark, path)
+    return bool(fs.exists(target))
+
+
 def applied_batches(spark: SparkSession, progress: str) -> set[str]:
-    """Batch labels already merged: the marker files in the progress folder."""
-    handle = _fs(spark, progress)
-    if handle is not None:
-        fs, target = handle
-        if not fs.exists(target):
-            return set()
-        return {status.getPath().getName() for status in fs.listStatus(target)
-                if not status.getPath().getName().startswith((".", "_"))}
-    if not _exists(spark, progress):
+    """Batch labels already applied: the marker files in the progress folder."""
+    fs, target = _fs(spark, progress)
+    if not fs.exists(target):
         return set()
-    return {r[0] for r in spark.read.parquet(progress).select("batch").collect()}
+    return {status.getPath().getName() for status in fs.listStatus(target)
+            if not status.getPath().getName().startswith((".", "_"))}
 
 
 def record_batch(spark: SparkSession, progress: str, label: str) -> None:
-    """Record that batch ``label`` has been merged, as an empty marker file named after it.
+    """Record that batch ``label`` has been applied, as an empty marker file named after it.
 
     Creating one small file is atomic on HDFS and object stores alike, and
     needs no Spark job.
     """
-    handle = _fs(spark, progress)
-    if handle is not None:
-        fs, target = handle
-        fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, label), True).close()
-        return
-    spark.createDataFrame([(label,)], "batch STRING").write.mode("append").parquet(progress)
-
-
-def read_ledger(spark: SparkSession, table: str) -> DataFrame:
-    """The merged ledger table without its bucket column."""
-    return spark.read.parquet(table).drop(BUCKET)
+    fs, target = _fs(spark, progress)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, label), True).close()

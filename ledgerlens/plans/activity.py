@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.codes import CREDIT, OUTFLOW_TYPES, signed_amount
 from ledgerlens.functions.demographics import as_date, month_index, month_text
 from ledgerlens.functions.shape import conform
-from ledgerlens.operators.joins import keep_unmatched
 from ledgerlens.operators.ledger import current_ledger
 from ledgerlens.operators.sequence import with_previous, with_running_sum
 from ledgerlens.plans.sql import with_ledger
@@ -31,7 +30,7 @@ def monthly_counts(account: DataFrame, ledger: DataFrame) -> DataFrame:
     counts = (ledger.filter(F.col("account_id").isNotNull())
               .groupBy("account_id", month_text("date").alias("transaction_month"))
               .agg(F.count(F.lit(1)).alias("transaction_count")))
-    return (keep_unmatched(account.select("account_id"), counts, "account_id")
+    return (account.select("account_id").join(counts, "account_id", "left")
             .withColumn("transaction_count", F.coalesce("transaction_count", F.lit(0))))
 
 
@@ -241,11 +240,8 @@ INACTIVE_ACCOUNTS_SQL = with_ledger(
     "(SELECT account_id FROM ledger WHERE account_id IS NOT NULL)")
 
 ACTIVE_INACTIVE_CUSTOMERS_SQL = with_ledger("""
-SELECT m.*, CASE WHEN i.account_id IS NOT NULL THEN 'Inactive'
-                 WHEN m.transaction_count > 1 THEN 'Active' ELSE 'Low Activity' END
-FROM monthly m
-LEFT JOIN (SELECT account_id FROM monthly WHERE transaction_count = 0 GROUP BY account_id) i
-  ON i.account_id = m.account_id""", _MONTHLY)
+SELECT *, CASE transaction_count WHEN 0 THEN 'Inactive' WHEN 1 THEN 'Low Activity' ELSE 'Active' END
+FROM monthly""", _MONTHLY)
 
 DORMANT_ACCOUNTS_SQL = with_ledger("""
 SELECT * FROM (

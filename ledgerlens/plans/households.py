@@ -3,15 +3,9 @@
 Clients and accounts form a bipartite graph with one edge per ``disp`` link.
 A household is a connected component, named after its smallest client id.
 
-Components are found by min-label propagation on the graph, alternating
-between the two sides: each account takes the smallest label among its
-clients, then each client the smallest label among its accounts. Every step
-is a join and a ``min`` aggregation (with a map-side step, so a client with
-very many accounts is reduced on every executor before the shuffle). The
-loop ends when no client label changes; labels of each step are written to
-the shared checkpoint folder so the plan stays short and a lost executor
-costs one step, not the whole history. The number of steps grows with the
-longest chain of shared accounts, not with the data size.
+Both kinds of node get numbers of one range, and the components come from
+:func:`ledgerlens.operators.components.connected_components`, in a number of
+rounds that grows with the logarithm of the longest chain of shared accounts.
 """
 
 from __future__ import annotations
@@ -20,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.shape import conform
-from ledgerlens.sources.storage import reliable_checkpoint
+from ledgerlens.operators.components import connected_components
 from ledgerlens.sources.tables import BankTables
 
 HOUSEHOLD_COLUMNS = "client_id BIGINT, household_id BIGINT, household_size BIGINT, household_accounts BIGINT"
@@ -33,25 +27,14 @@ def component_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``(clients, accounts)`` with columns ``client_id, label`` and
     ``account_id, label``.
     """
-    edges = reliable_checkpoint(edges.select("client_id", "account_id").distinct())
-    clients = reliable_checkpoint(edges.select("client_id").distinct()
-                                  .withColumn("label", F.col("client_id")))
-    while True:
-        accounts = (edges.join(clients, "client_id")
-                    .groupBy("account_id").agg(F.min("label").alias("label")))
-        proposed = (edges.join(accounts, "account_id")
-                    .groupBy("client_id").agg(F.min("label").alias("label")))
-        updated = reliable_checkpoint(
-            clients.alias("o").join(proposed.alias("n"), "client_id")
-            .select("client_id", F.least(F.col("o.label"), F.col("n.label")).alias("label"),
-                    (F.col("n.label") < F.col("o.label")).alias("_changed")))
-        changed = updated.filter("_changed").count()
-        clients = updated.drop("_changed")
-        if changed == 0:
-            break
-    accounts = reliable_checkpoint(edges.join(clients, "client_id")
-                                   .groupBy("account_id").agg(F.min("label").alias("label")))
-    return clients, accounts
+    # Even numbers are clients, odd ones accounts.
+    client, account = F.col("client_id") * 2, F.col("account_id") * 2 + 1
+    nodes = connected_components(edges.select(client.alias("a"), account.alias("b")))
+    named = nodes.select(F.shiftright("node", 1).alias("id"), (F.col("node") % 2 == 0).alias("is_client"), "component")
+    labels = named.where("is_client").groupBy("component").agg(F.min("id").alias("label"))
+    found = named.join(labels, "component")
+    return (found.where("is_client").select(F.col("id").alias("client_id"), "label"),
+            found.where("NOT is_client").select(F.col("id").alias("account_id"), "label"))
 
 
 def households(disp: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ def account_measures(account: DataFrame, ledger: DataFrame) -> DataFrame:
                    .groupBy("account_id")
                    .agg(F.count(F.lit(1)).alias("frequency"),
                         F.count_if(is_out).alias("outflow_count"),
-                        F.avg(F.when(is_out, F.col("amount")).cast("double")).alias("outflow_mean")))
+                        # The exact sum is divided once, so equal means are equal numbers.
+                        (F.sum(F.when(is_out, F.col("amount"))).cast("double")
+                         / F.count(F.when(is_out, F.col("amount")))).alias("outflow_mean")))
     value = (lifetime_value(account, ledger)
              .groupBy("account_id")
              .agg(F.avg("estimated_five_yrs_revenue").alias("value")))

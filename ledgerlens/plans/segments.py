@@ -110,11 +110,12 @@ def account_thirds(ledger: DataFrame, buckets: int | None = None) -> DataFrame:
 
     ``total_transactions`` is the squared posting count: the published view
     sums each account's count over its own postings. Squaring keeps the
-    order, so the thirds are those of the plain count.
+    order, so the thirds are those of the plain count. Beyond some three
+    billion postings the square has no place in a long and is NULL.
     """
-    acc = account_activity(ledger).withColumn("total_transactions", F.col("n") * F.col("n"))
+    acc = account_activity(ledger).withColumn("total_transactions", F.try_multiply(F.col("n"), F.col("n")))
     return exact_ntiles(acc, 3, {
-        "transaction_category": [F.col("total_transactions").desc(), F.col("account_id").asc()],
+        "transaction_category": [F.col("n").desc(), F.col("account_id").asc()],
         "balance_category": [F.col("latest_balance").desc_nulls_last(), F.col("account_id").asc()],
     }, buckets=buckets)
 

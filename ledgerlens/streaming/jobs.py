@@ -6,9 +6,8 @@ under the declared schema and keeps its results in Parquet tables through
 ``foreachBatch``, with its progress in a checkpoint folder. Every batch
 function is safe to run again for the same batch id, which is what
 Structured Streaming does after a stop or a lost executor: results are
-written to the partition of their batch id with dynamic partition overwrite
-(a replay replaces, never appends), and the keyed ledger merge keeps the
-newest version of each posting, so applying a batch twice changes nothing.
+written to the partition of their batch id (a replay replaces, never
+appends) and depend only on the batch itself and on earlier ones.
 
 Jobs:
 
@@ -17,8 +16,8 @@ Jobs:
   money flows (month or day grain), with corrections entered as the removal
   of the superseded version plus the new one; :func:`current_flows` folds
   it into the current figures.
-* :func:`start_first_alerts` - one alert per key, the first qualifying
-  arrival, never repeated.
+* :func:`start_first_alerts` - one alert per key, its first qualifying
+  arrival, whatever the order and number of the feed's files.
 
 :func:`activity_sessions` derives activity sessions from the daily flows.
 """
@@ -31,13 +30,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerlens.functions.codes import CREDIT, OUTFLOW_TYPES
-from ledgerlens.operators.merge import (BUCKET, _exists, applied_batches, bucket_of, merge_batch,
-                                        newest_per_key, read_ledger, record_batch)
+from ledgerlens.operators.merge import newest_per_key, read_batches, read_ledger, write_batch
 from ledgerlens.sources.tables import TRANS
 
-BATCH = "batch_id"
 LARGE_AMOUNT = 100000  # alert threshold for large postings
 SESSION_GAP_DAYS = 30  # quiet days that end an activity session
 
@@ -57,20 +55,13 @@ def _start(feed: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: st
     return writer.start()
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as the partition of ``batch_id``, replacing what a replay left there."""
-    (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
-
-
 # ---------------------------------------------------------------- ledger ingest
 
-def start_ledger_ingest(feed: DataFrame, ledger: str, checkpoint: str, *, buckets: int = 64,
+def start_ledger_ingest(feed: DataFrame, ledger: str, checkpoint: str, *,
                         available_now: bool = True) -> StreamingQuery:
-    """Merge every feed batch into the ledger table at ``ledger`` by ``trans_id``."""
+    """Add every feed batch to the ledger table at ``ledger``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, ledger, buckets=buckets)
+        write_batch(batch, ledger, batch_id)
     return _start(feed, apply, checkpoint, available_now, "ledger_ingest")
 
 
@@ -79,78 +70,57 @@ def start_ledger_ingest(feed: DataFrame, ledger: str, checkpoint: str, *, bucket
 _FLOW_STATE = ("trans_id", "account_id", "date", "type", "amount", "loaded_at")
 
 
-def flow_changes(incoming: DataFrame, stored: DataFrame | None, grain: list[Column]) -> DataFrame:
+_FLOW_SCHEMA = StructType([TRANS[c] for c in _FLOW_STATE])
+_CHANGES = "postings BIGINT, deposits DECIMAL(28,2), withdrawals DECIMAL(28,2)"
+
+
+def flow_changes(incoming: DataFrame, stored: DataFrame, grain: list[Column]) -> DataFrame:
     """Signed changes to postings, deposits and withdrawals per ``grain`` key.
 
     ``incoming`` holds the newest arrival per ``trans_id`` of a batch,
-    ``stored`` the ledger versions already counted. An arrival newer than
+    ``stored`` the versions already counted. An arrival newer than
     the stored version adds itself and removes that version; an arrival that
     is not newer changes nothing.
     """
     new = incoming.select(*_FLOW_STATE)
-    if stored is None:
-        added = new.withColumn("_sign", F.lit(1))
-        removed = None
-    else:
-        old = stored.select(*[F.col(c).alias("_old_" + c) for c in _FLOW_STATE])
-        paired = new.join(old, new.trans_id == old._old_trans_id, "left")
-        wins = paired.filter(F.col("_old_loaded_at").isNull() | (F.col("loaded_at") > F.col("_old_loaded_at")))
-        added = wins.select(*_FLOW_STATE).withColumn("_sign", F.lit(1))
-        removed = (wins.filter(F.col("_old_trans_id").isNotNull())
-                   .select(*[F.col("_old_" + c).alias(c) for c in _FLOW_STATE])
-                   .withColumn("_sign", F.lit(-1)))
-    rows = added if removed is None else added.unionByName(removed)
+    old = stored.select(*[F.col(c).alias("_old_" + c) for c in _FLOW_STATE])
+    paired = new.join(old, new.trans_id == old._old_trans_id, "left")
+    wins = paired.filter(F.col("_old_loaded_at").isNull() | (F.col("loaded_at") > F.col("_old_loaded_at")))
+    # Each winner gives one or two signed rows, without joining again.
+    versions = F.array(F.struct(F.lit(1).alias("_sign"), *_FLOW_STATE),
+                       F.struct(F.lit(-1).alias("_sign"), *[F.col("_old_" + c).alias(c) for c in _FLOW_STATE]))
+    rows = wins.select(F.explode(versions).alias("v")).select("v.*").filter(F.col("trans_id").isNotNull())
     typ = F.upper(F.trim("type"))
     amount = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)")) * F.col("_sign")
     zero = F.lit(0).cast("decimal(18,2)")
     return (rows.filter(F.col("account_id").isNotNull())
             .groupBy(*grain)
             .agg(F.sum("_sign").cast("long").alias("postings"),
-                 F.sum(F.when(typ == CREDIT, amount).otherwise(zero)).alias("deposits"),
-                 F.sum(F.when(typ.isin(*OUTFLOW_TYPES), amount).otherwise(zero)).alias("withdrawals")))
+                 F.sum(F.when(typ == CREDIT, amount).otherwise(zero)).cast("decimal(28,2)").alias("deposits"),
+                 F.sum(F.when(typ.isin(*OUTFLOW_TYPES), amount).otherwise(zero)).cast("decimal(28,2)")
+                 .alias("withdrawals")))
 
 
-def flow_batch(batch: DataFrame, batch_id: int, state: str, grain: list[Column], *,
-               buckets: int = 64) -> None:
+def flow_batch(batch: DataFrame, batch_id: int, state: str, grain: list[Column]) -> None:
     """Apply one feed batch to the flow change log kept under ``state``.
 
-    Order: the batch's changes are written (against the ledger as it was
-    before the batch) and marked as written; then the batch is merged into
-    the state ledger; then the batch id is recorded. A replay of a recorded
-    batch is skipped. A replay whose changes are marked only redoes the
-    merge, which is harmless; it must not recompute them, because the ledger
-    may already hold the batch. A replay without the mark recomputes the
-    same changes and overwrites its own partition.
+    The changes follow from this batch and the versions that earlier batches stored. A replay
+    therefore writes the same changes and the same versions again, wherever it was stopped.
     """
-    spark = batch.sparkSession
-    ledger, changes, progress = f"{state}/ledger", f"{state}/changes", f"{state}/progress"
-    marks = applied_batches(spark, progress)
-    if str(batch_id) in marks:
-        return
-    # Read twice below (changes, then the merge): keep one copy instead of
-    # scanning the batch's files again. Lost blocks are recomputed from them.
+    ledger = f"{state}/ledger"
     incoming = newest_per_key(batch.select(*_FLOW_STATE)).persist(StorageLevel.MEMORY_AND_DISK)
-    exists = _exists(spark, ledger)
-    if f"changes-{batch_id}" not in marks:
-        stored = None
-        if exists:
-            keys = incoming.select(F.col("trans_id").alias("_k")).distinct()
-            stored = (spark.read.parquet(ledger)
-                      .join(keys.withColumn(BUCKET, bucket_of("_k", buckets)), BUCKET)
-                      .filter(F.col("trans_id") == F.col("_k"))
-                      .select(*_FLOW_STATE))
-        write_batch_partition(flow_changes(incoming, stored, grain), changes, batch_id)
-        record_batch(spark, progress, f"changes-{batch_id}")
-    merge_batch(incoming, ledger, buckets=buckets, exists=exists)
-    record_batch(spark, progress, str(batch_id))
+    earlier = read_batches(batch.sparkSession, ledger, _FLOW_SCHEMA, before=batch_id)
+    stored = newest_per_key(earlier.join(incoming.select("trans_id"), "trans_id", "left_semi"))
+    write_batch(flow_changes(incoming, stored, grain), f"{state}/changes", batch_id)
+    write_batch(incoming, ledger, batch_id)
     incoming.unpersist()
 
 
 def start_flow_changes(feed: DataFrame, state: str, checkpoint: str, grain: list[Column], *,
-                       buckets: int = 64, available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True) -> StreamingQuery:
     """Keep the flow change log under ``state`` current with the feed."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        flow_batch(batch, batch_id, state, grain, buckets=buckets)
+        flow_batch(batch, batch_id, state, grain)
     return _start(feed, apply, checkpoint, available_now, "flow_changes")
 
 
@@ -162,9 +132,13 @@ def daily_grain() -> list[Column]:
     return [F.col("account_id"), F.col("date")]
 
 
+_KEY_TYPES = {"account_id": "BIGINT", "date": "DATE", "transaction_month": "STRING"}
+
+
 def current_flows(spark: SparkSession, state: str, keys: list[str]) -> DataFrame:
     """Current figures per key: the change log summed, keys without postings left out."""
-    return (spark.read.parquet(f"{state}/changes")
+    schema = StructType.fromDDL(", ".join(f"{k} {_KEY_TYPES[k]}" for k in keys) + ", " + _CHANGES)
+    return (read_batches(spark, f"{state}/changes", schema)
             .groupBy(*keys)
             .agg(F.sum("postings").alias("postings"), F.sum("deposits").alias("deposits"),
                  F.sum("withdrawals").alias("withdrawals"))
@@ -208,13 +182,12 @@ def first_per_key(df: DataFrame, key: str, order: list[Column], columns: list[st
 
 def alert_batch(batch: DataFrame, batch_id: int, alerts: str, key: str, qualifies: Column,
                 order: list[Column], columns: list[str]) -> None:
-    """Write this batch's new alerts: the first qualifying arrival per key not alerted before."""
-    spark = batch.sparkSession
-    fresh = first_per_key(batch.filter(qualifies), key, order, columns)
-    if _exists(spark, alerts):
-        earlier = spark.read.parquet(alerts).filter(F.col(BATCH) < batch_id).select(key)
-        fresh = fresh.join(earlier, key, "left_anti")
-    write_batch_partition(fresh, alerts, batch_id)
+    """Write the first qualifying arrival per key of this batch.
+
+    Later batches may hold an earlier arrival, as feed files come in any order. So every batch keeps
+    its own, and :func:`read_alerts` takes the first of them.
+    """
+    write_batch(first_per_key(batch.filter(qualifies), key, order, columns), alerts, batch_id)
 
 
 def start_first_alerts(feed: DataFrame, alerts: str, checkpoint: str, key: str, qualifies: Column,
@@ -240,14 +213,11 @@ def large_amount_rule(threshold=LARGE_AMOUNT) -> tuple[str, Column, list[Column]
             ["trans_id", "account_id", "date", "amount", "loaded_at"])
 
 
-def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    """All alerts raised so far."""
-    return spark.read.parquet(alerts).drop(BATCH)
-
-
-def read_ingested_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """The ingested ledger table."""
-    return read_ledger(spark, ledger)
+def read_alerts(spark: SparkSession, alerts: str, rule: tuple[str, Column, list[Column], list[str]]) -> DataFrame:
+    """All alerts so far under ``rule``: one per key."""
+    key, _, order, columns = rule
+    raised = read_batches(spark, alerts, StructType([TRANS[c] for c in columns]))
+    return first_per_key(raised, key, order, columns)
 
 
 # ---------------------------------------------------------------- complete runs
@@ -264,48 +234,46 @@ def _drain(query: StreamingQuery) -> None:
 
 
 def run_ledger_ingest(spark: SparkSession, feed: str, state: str, *,
-                      files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+                      files_per_trigger: int | None = None) -> DataFrame:
     """The deduplicated ledger: one row per ``trans_id``, its newest arrival."""
     _drain(start_ledger_ingest(read_feed(spark, feed, files_per_trigger), f"{state}/ledger",
-                               f"{state}/checkpoint", buckets=buckets))
-    return read_ingested_ledger(spark, f"{state}/ledger").select(*TRANS.fieldNames())
+                               f"{state}/checkpoint"))
+    return read_ledger(spark, f"{state}/ledger", TRANS)
 
 
 def _run_flows(spark: SparkSession, feed: str, state: str, grain: list[Column],
-               files_per_trigger: int | None, buckets: int) -> None:
+               files_per_trigger: int | None) -> None:
     _drain(start_flow_changes(read_feed(spark, feed, files_per_trigger), f"{state}/flows",
-                              f"{state}/checkpoint", grain, buckets=buckets))
+                              f"{state}/checkpoint", grain))
 
 
 def run_monthly_flows(spark: SparkSession, feed: str, state: str, *,
-                      files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+                      files_per_trigger: int | None = None) -> DataFrame:
     """Postings, deposits and withdrawals per account and posting month."""
-    _run_flows(spark, feed, state, monthly_grain(), files_per_trigger, buckets)
+    _run_flows(spark, feed, state, monthly_grain(), files_per_trigger)
     return (current_flows(spark, f"{state}/flows", ["account_id", "transaction_month"])
             .select("account_id", "transaction_month", F.col("postings").cast("long").alias("postings"),
                     F.col("deposits").cast("decimal(28,2)").alias("deposits"),
                     F.col("withdrawals").cast("decimal(28,2)").alias("withdrawals")))
 
 
-def _daily(spark: SparkSession, feed: str, state: str, files_per_trigger: int | None,
-           buckets: int) -> DataFrame:
-    _run_flows(spark, feed, state, daily_grain(), files_per_trigger, buckets)
+def _daily(spark: SparkSession, feed: str, state: str, files_per_trigger: int | None) -> DataFrame:
+    _run_flows(spark, feed, state, daily_grain(), files_per_trigger)
     return current_flows(spark, f"{state}/flows", ["account_id", "date"])
 
 
 def run_daily_account_activity(spark: SparkSession, feed: str, state: str, *,
-                               files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+                               files_per_trigger: int | None = None) -> DataFrame:
     """Postings and net flow (deposits minus withdrawals) per account and posting day."""
-    daily = _daily(spark, feed, state, files_per_trigger, buckets)
+    daily = _daily(spark, feed, state, files_per_trigger)
     return daily.select("account_id", "date", F.col("postings").cast("long").alias("postings"),
                         (F.col("deposits") - F.col("withdrawals")).cast("decimal(28,2)").alias("net_amount"))
 
 
 def run_activity_sessions(spark: SparkSession, feed: str, state: str, *,
-                          gap_days: int = SESSION_GAP_DAYS, files_per_trigger: int | None = None,
-                          buckets: int = 64) -> DataFrame:
+                          gap_days: int = SESSION_GAP_DAYS, files_per_trigger: int | None = None) -> DataFrame:
     """Activity sessions per account, from the daily flows the stream keeps current."""
-    daily = _daily(spark, feed, state, files_per_trigger, buckets)
+    daily = _daily(spark, feed, state, files_per_trigger)
     return activity_sessions(daily, gap_days).select("account_id", "session_start", "session_end",
                                                      "postings")
 
@@ -314,9 +282,7 @@ def _run_alerts(spark: SparkSession, feed: str, state: str, rule, files_per_trig
     key, qualifies, order, columns = rule
     _drain(start_first_alerts(read_feed(spark, feed, files_per_trigger), f"{state}/alerts",
                               f"{state}/checkpoint", key, qualifies, order, columns))
-    if not _exists(spark, f"{state}/alerts"):
-        return spark.createDataFrame([], read_feed(spark, feed).select(*columns).schema)
-    return read_alerts(spark, f"{state}/alerts").select(*columns)
+    return read_alerts(spark, f"{state}/alerts", rule)
 
 
 def run_overdraft_alerts(spark: SparkSession, feed: str, state: str, *,

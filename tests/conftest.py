@@ -9,12 +9,11 @@ from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+REPO = str(Path(__file__).resolve().parents[1])
+sys.path[:0] = [REPO, str(Path(__file__).resolve().parent)]
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPO, os.environ.get("PYTHONPATH")]))  # for Spark's workers
 
-
-def data_root() -> Path:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    return Path(os.environ["TEST_DATA_DIR"])
+from paths import data_root
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from compare import duck
-from conftest import data_root
+from paths import data_root
 from ledgerlens.plans import approx
 from ledgerlens.plans.spending import GROUP_CASE
 from ledgerlens.plans.sql import with_ledger

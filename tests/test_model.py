@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
-from conftest import data_root
+from paths import data_root
 from ledgerlens.plans.model import loan_default_model
 
 

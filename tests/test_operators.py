@@ -14,7 +14,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import keep_unmatched
-from ledgerlens.operators.merge import merge_batch, read_ledger
+from ledgerlens.operators.components import connected_components
+from ledgerlens.operators.merge import read_ledger, write_batch
 from ledgerlens.operators.sequence import with_previous, with_running_sum
 from ledgerlens.operators.tiling import exact_ntile, tile_of, with_global_position
 from ledgerlens.plans.households import component_labels
@@ -117,9 +118,10 @@ def test_merge_is_order_free_and_idempotent(spark):
         shuffled = rows[:]
         rnd.shuffle(shuffled)
         chunks = [shuffled[i::split] for i in range(split)]
-        for chunk in chunks + chunks[:1]:  # the first chunk applied twice
-            merge_batch(_feed(spark, chunk), table, buckets=4)
-        got = sorted(tuple(r) for r in read_ledger(spark, table).select("trans_id", "amount", "loaded_at").collect())
+        for label, chunk in [*enumerate(chunks), (0, chunks[0])]:  # the first chunk applied twice
+            write_batch(_feed(spark, chunk), table, label)
+        ledger = read_ledger(spark, table, _feed(spark, rows).schema)
+        got = sorted(tuple(r) for r in ledger.select("trans_id", "amount", "loaded_at").collect())
         assert got == want
 
 
@@ -157,6 +159,30 @@ def test_component_labels_equal_union_find(spark):
     assert {r.client_id: r.label for r in clients.collect()} == want
 
 
+def test_long_chain_takes_few_rounds(spark):
+    nodes = list(range(1000))
+    random.Random(2).shuffle(nodes)
+    links = spark.createDataFrame(list(zip(nodes, nodes[1:])), "a long, b long")
+    rounds = []
+    found = connected_components(links, rounds)
+    assert {(r.node, r.component) for r in found.collect()} == {(n, 0) for n in range(1000)}
+    assert len(rounds) <= 12
+
+
+def test_components_of_no_links(spark):
+    assert connected_components(spark.createDataFrame([(1, 1), (2, None)], "a long, b long")).count() == 0
+
+
+def test_account_thirds_of_very_busy_account(spark, monkeypatch):
+    from ledgerlens.plans import segments
+
+    counts = spark.createDataFrame([(1, 4_000_000_000, 5.0), (2, 3, 7.0), (3, 2, 9.0)],
+                                   "account_id long, n long, latest_balance double")
+    monkeypatch.setattr(segments, "account_activity", lambda ledger: counts)
+    got = {r.account_id: (r.total_transactions, r.transaction_category) for r in segments.account_thirds(None).collect()}
+    assert got == {1: (None, 1), 2: (9, 2), 3: (4, 3)}
+
+
 def test_merge_feed_resumes_with_a_growing_feed(spark):
     from ledgerlens.plans.quality import merge_feed
 
@@ -167,7 +193,7 @@ def test_merge_feed_resumes_with_a_growing_feed(spark):
     rows += rows[:20]  # exact copies
     cut = t0 + dt.timedelta(days=45)  # the middle of the second month
     table = fresh_path(spark, "feed-merge-test")
-    merge_feed(_feed(spark, [r for r in rows if r[2] < cut]), table, buckets=4)
-    merged = merge_feed(_feed(spark, rows), table, buckets=4)
+    merge_feed(_feed(spark, [r for r in rows if r[2] < cut]), table)
+    merged = merge_feed(_feed(spark, rows), table)
     got = sorted(tuple(r) for r in merged.select("trans_id", "amount", "loaded_at").collect())
     assert got == _newest(rows)

@@ -96,18 +96,18 @@ def _resumed(spark, rows, run, **kw):
 
 
 def test_ledger_ingest_resumes(spark, rows):
-    got = _resumed(spark, rows, jobs.run_ledger_ingest, buckets=4)
+    got = _resumed(spark, rows, jobs.run_ledger_ingest)
     assert sorted(tuple(r) for r in got.collect()) == sorted(_ledger(rows))
 
 
 def test_daily_activity_resumes(spark, rows):
-    got = _resumed(spark, rows, jobs.run_daily_account_activity, buckets=4)
+    got = _resumed(spark, rows, jobs.run_daily_account_activity)
     want = {k: (v[0], v[1] - v[2]) for k, v in _daily(rows).items()}
     assert {(r.account_id, r.date): (r.postings, r.net_amount) for r in got.collect()} == want
 
 
 def test_monthly_flows_resumes(spark, rows):
-    got = _resumed(spark, rows, jobs.run_monthly_flows, buckets=4)
+    got = _resumed(spark, rows, jobs.run_monthly_flows)
     want = defaultdict(lambda: [0, Decimal(0), Decimal(0)])
     for (account, day), (n, dep, wd) in _daily(rows).items():
         cell = want[(account, day.strftime("%Y-%m"))]
@@ -120,7 +120,7 @@ def test_monthly_flows_resumes(spark, rows):
 
 
 def test_activity_sessions(spark, rows):
-    got = _resumed(spark, rows, jobs.run_activity_sessions, buckets=4)
+    got = _resumed(spark, rows, jobs.run_activity_sessions)
     days = defaultdict(dict)
     for (account, day), (n, _, _) in _daily(rows).items():
         days[account][day] = n
@@ -160,29 +160,49 @@ def test_replayed_flow_batch_counts_once(spark, rows):
     state = fresh_path(spark, "replay-test")
     batch = spark.createDataFrame(rows[:80], TRANS)
     for _ in range(2):
-        jobs.flow_batch(batch, 0, state, jobs.daily_grain(), buckets=4)
+        jobs.flow_batch(batch, 0, state, jobs.daily_grain())
     got = jobs.current_flows(spark, state, ["account_id", "date"])
     want = {k: v[0] for k, v in _daily(rows[:80]).items()}
     assert {(r.account_id, r.date): r.postings for r in got.collect()} == want
 
 
-def test_flow_batch_survives_a_stop_between_merge_and_record(spark, rows, monkeypatch):
+def test_flow_batch_survives_a_stop_between_its_writes(spark, rows, monkeypatch):
     state = fresh_path(spark, "stop-test")
     first = spark.createDataFrame(rows[:80], TRANS)
     second = spark.createDataFrame(rows[80:160], TRANS)
-    jobs.flow_batch(first, 0, state, jobs.daily_grain(), buckets=4)
-    real_record = jobs.record_batch
-
-    def stop_before_done(spark_, progress, label):
-        if label == "1":
-            raise RuntimeError("stopped")  # a stop after the merge, before the batch is recorded
-        real_record(spark_, progress, label)
-
-    monkeypatch.setattr(jobs, "record_batch", stop_before_done)
-    with pytest.raises(RuntimeError):
-        jobs.flow_batch(second, 1, state, jobs.daily_grain(), buckets=4)
-    monkeypatch.setattr(jobs, "record_batch", real_record)
-    jobs.flow_batch(second, 1, state, jobs.daily_grain(), buckets=4)
+    jobs.flow_batch(first, 0, state, jobs.daily_grain())
+    real_write = jobs.write_batch
+    for part in ("changes", "ledger"):  # stop before either write, then after both
+
+        def stop(df, path, batch_id, part=part):
+            if path.endswith(part):
+                raise RuntimeError("stopped")
+            real_write(df, path, batch_id)
+
+        monkeypatch.setattr(jobs, "write_batch", stop)
+        with pytest.raises(RuntimeError):
+            jobs.flow_batch(second, 1, state, jobs.daily_grain())
+    monkeypatch.setattr(jobs, "write_batch", real_write)
+    for _ in range(2):
+        jobs.flow_batch(second, 1, state, jobs.daily_grain())
     got = jobs.current_flows(spark, state, ["account_id", "date"])
     want = {k: v[0] for k, v in _daily(rows[:160]).items()}
     assert {(r.account_id, r.date): r.postings for r in got.collect()} == want
+
+
+def test_alerts_do_not_depend_on_the_order_of_files(spark, rows):
+    feed, state = fresh_path(spark, "feed-test"), fresh_path(spark, "state-test")
+    shuffled = random.Random(3).sample(rows, len(rows))
+    _write_feed(spark, shuffled, feed, files=9)
+    got = jobs.run_overdraft_alerts(spark, feed, state, files_per_trigger=2)
+    first = {}
+    for r in sorted(rows, key=lambda r: (r[11], r[0])):
+        if r[1] is not None and r[6] < 0 and r[1] not in first:
+            first[r[1]] = (r[1], r[0], r[2], r[6], r[11])
+    assert sorted(tuple(r) for r in got.collect()) == sorted(first.values())
+
+
+def test_quiet_feed_raises_no_alert(spark, rows):
+    feed, state = fresh_path(spark, "feed-test"), fresh_path(spark, "state-test")
+    _write_feed(spark, [r for r in rows if r[5] is not None and r[5] < 1000][:20], feed, files=3)
+    assert jobs.run_large_transaction_alerts(spark, feed, state, files_per_trigger=1).count() == 0
