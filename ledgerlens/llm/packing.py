@@ -32,6 +32,7 @@ from ledgerlens.llm.wordcodes import encoded
 
 CAPACITY = 2048
 SEPARATOR = 0
+_ID_BYTES = 4
 SEARCH_NODES = 20_000
 FILLINGS = 4        # branches tried at a node, least waste first
 _FILLING_STEPS = 400  # pieces tried while the fillings of one room are enumerated
@@ -185,11 +186,12 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int) -> Iter
         number = np.empty_like(order)
         number[order] = np.arange(len(order)) - np.searchsorted(ranked, ranked) + seen[ranked]
         seen += np.bincount(length, minlength=capacity + 1)
-        ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+        ends = (np.concatenate([[0], np.cumsum(length)]) * _ID_BYTES).astype(np.int32)
+        values = pa.Array.from_buffers(
+            pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start),
-             pa.array(length), pa.array(np.full(len(doc), task, np.int32)), pa.array(number),
-             pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)))],
+             pa.array(length), pa.array(np.full(len(doc), task, np.int32)), pa.array(number), values],
             ["doc_id", "piece", "start", "length", "task", "number", "ids"])
 
 
@@ -207,14 +209,14 @@ def _placed(batches: Iterator[pa.RecordBatch], places: dict[str, np.ndarray]) ->
 def pack(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` ids.
 
-    Returns a row per piece: ``doc_id``, ``piece``, ``start`` in its document, ``length``, ``ids``,
-    ``sequence_id`` and ``offset`` there. A document is its ids and ``SEPARATOR``; only one longer
+    Returns a row per piece: ``doc_id``, ``piece``, ``start`` in its document, ``length``, ``ids`` (as
+    little-endian unsigned 32-bit integers), ``sequence_id`` and ``offset`` there. A document is its ids and ``SEPARATOR``; only one longer
     than a sequence is cut. A null or empty text is the separator alone. Repeated rows are packed
     each on their own, an empty table gives no rows, and other columns are ignored.
     """
     pieces = stored(documents.select("doc_id", "text").mapInArrow(
         functools.partial(_pieces, path=tokenizer, capacity=capacity),
-        "doc_id bigint, piece int, start bigint, length bigint, task int, number bigint, ids array<int>"),
+        "doc_id bigint, piece int, start bigint, length bigint, task int, number bigint, ids binary"),
         "pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     # A row per length and task of the step before, however many pieces there are.
@@ -225,7 +227,7 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> Data
     return (pieces.join(F.broadcast(before) if _small(before) else before, ["length", "task"])
             .select("doc_id", "piece", "start", "length", "ids", "number", "before")
             .mapInArrow(functools.partial(_placed, places=places),
-                        "doc_id bigint, piece int, start bigint, length bigint, ids array<int>, "
+                        "doc_id bigint, piece int, start bigint, length bigint, ids binary, "
                         "sequence_id bigint, offset bigint"))
 
 
@@ -236,10 +238,7 @@ def _small(df: DataFrame, rows: int = 500_000) -> bool:
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lists = batch.column("ids")
-        ids, bounds = lists.flatten().to_numpy().astype("<u4"), lists.offsets.to_numpy()
-        bounds = bounds - bounds[0]
-        crc = pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
+        crc = pa.array([zlib.crc32(ids.as_buffer()) for ids in batch.column("ids")], pa.int64())
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("doc_id", "piece", "start", "length")), crc,
              *(batch.column(c) for c in ("sequence_id", "offset"))],

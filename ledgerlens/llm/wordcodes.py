@@ -17,7 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 700_000
+TEXT_BYTES = 6 << 20  # text that is encoded at a time; a longer single text is still taken whole
 _TOGETHER = 1 << 20  # word occurrences that are expanded at a time
 
 
@@ -93,10 +94,21 @@ def word_codes(path: str) -> WordCodes:
     return WordCodes(path)
 
 
+def _slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``TEXT_BYTES`` of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for lo, hi in zip(cuts, cuts[1:]):
+        yield batch.slice(lo, hi - lo)
+
+
 def encoded(batches: Iterator[pa.RecordBatch], path: str, text: str = "text"
             ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Each batch with the ids of its ``text`` column and the bounds of its rows in them."""
+    """Rows of the batches with the ids of their ``text`` column and each row's bounds in them."""
     codes = word_codes(path)
     for batch in batches:
         if batch.num_rows:
-            yield batch, *codes.encode(batch.column(text))
+            for rows in _slices(batch, text):
+                yield rows, *codes.encode(rows.column(text))
+            pa.default_memory_pool().release_unused()

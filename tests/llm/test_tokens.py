@@ -112,7 +112,7 @@ def test_packed_pieces(spark, documents, tokenizer):
     rows = packing.pack(documents, tokenizer_path(), capacity=64).collect()
     by_doc: dict[int, dict] = {}
     for r in rows:
-        by_doc.setdefault(r.doc_id, {}).setdefault(r.piece, []).append((r.start, r.ids))
+        by_doc.setdefault(r.doc_id, {}).setdefault(r.piece, []).append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
     for doc, text in enumerate(ODD):
         ids, copies = [*_ids(tokenizer, text), packing.SEPARATOR], 2 if doc == 3 else 1
         assert by_doc[doc] == {k: [(s, ids[s:s + 64])] * copies for k, s in enumerate(range(0, len(ids), 64))}
