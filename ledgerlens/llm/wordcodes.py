@@ -100,7 +100,7 @@ def _slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     part = np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for lo, hi in zip(cuts, cuts[1:]):
-        yield batch.slice(lo, hi - lo)
+        yield batch.take(pa.array(range(lo, hi)))  # a copy: Arrow's ascii_lower misreads slices
 
 
 def encoded(batches: Iterator[pa.RecordBatch], path: str, text: str = "text"

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import packing, token_planes
+from ledgerlens.llm import packing, token_planes, wordcodes
 from ledgerlens.llm.corpus import tokenizer_path
 from ledgerlens.llm.wordcodes import WordCodes
 from ledgerlens.sources.storage import fresh_path
@@ -46,6 +46,15 @@ def test_word_codes_equal_whole_texts(tokenizer, monkeypatch):
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [_ids(tokenizer, t) for t in texts]
 
 
+def test_long_batches_are_encoded_in_parts(tokenizer, monkeypatch):
+    monkeypatch.setattr(wordcodes, "TEXT_BYTES", 20)
+    batch = pa.RecordBatch.from_arrays([pa.array(ODD, pa.string())], ["text"])
+    parts = list(wordcodes.encoded(iter([batch]), tokenizer_path()))
+    assert len(parts) > 2
+    got = [ids[a:b].tolist() for _, ids, bounds in parts for a, b in zip(bounds, bounds[1:])]
+    assert got == [_ids(tokenizer, t) for t in ODD]
+
+
 @pytest.mark.parametrize("by_bit", [False, True])
 def test_planes_round_trip(by_bit):
     ids = np.random.default_rng(0).integers(0, 1 << 32, 1000, dtype=np.uint32)
