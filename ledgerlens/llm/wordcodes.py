@@ -10,6 +10,7 @@ ids are the ones the tokenizer returns for the whole text.
 from __future__ import annotations
 
 import functools
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ class WordCodes:
     """
 
     def __init__(self, path: str):
+        # A task has one core; the tokenizer's own threads would only spin beside it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
@@ -62,10 +65,10 @@ class WordCodes:
         A null text has no ids.
         """
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        # A letter and the full stop or comma after it are never one token, and case is
-        # dropped: both cut the number of distinct words. Texts that may hold one of the
+        # A letter and the punctuation after it are never one token, and case is dropped:
+        # both cut the number of distinct words. Texts that may hold one of the
         # tokenizer's special tokens, whose case counts, are left as they are.
-        plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2")
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([[:punct:]])", r"\1 \2")
         words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
         bounds = words.offsets.to_numpy()
         coded = words.flatten().dictionary_encode()
