@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 REMEMBERED_WORDS = 700_000
-TEXT_BYTES = 6 << 20  # text that is encoded at a time; a longer single text is still taken whole
+TEXT_BYTES = 3 << 20  # text that is encoded at a time; a longer single text is still taken whole
 _TOGETHER = 1 << 20  # word occurrences that are expanded at a time
+_ENCODED_TOGETHER = 10_000  # words the tokenizer gets at a time; its results take about 1 KB each
 
 
 class WordCodes:
@@ -52,11 +54,14 @@ class WordCodes:
             self._keep_only([w for w in words if w in self.known])
         if not new:
             return
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        sizes, flat = np.empty(len(new), np.int64), []
+        for lo in range(0, len(new), _ENCODED_TOGETHER):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(
+                new[lo:lo + _ENCODED_TOGETHER], add_special_tokens=False)]
+            sizes[lo:lo + len(found)] = list(map(len, found))
+            flat.append(np.fromiter(chain.from_iterable(found), np.uint32))
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-        self.ids = np.concatenate([self.ids, flat])
+        self.ids = np.concatenate([self.ids, *flat])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
