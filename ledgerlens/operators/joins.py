@@ -5,19 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SPREAD = 16
 
-def keep_unmatched(keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``keys LEFT JOIN rows USING (key)`` arranged so a hot key can be split.
 
-    ``keys`` has one row per key (a dimension such as the account register);
-    ``rows`` may hold a third of its rows under one key. Adaptive execution
-    splits a skewed partition only on the side a join may duplicate, which
-    for a left join is the left side. The equivalent form used here is an
-    inner join (both sides splittable) plus the keys that have no rows at
-    all, found against the *distinct* keys of ``rows`` so the hot key is
-    reduced to one row before it is shuffled.
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner",
+           spread: int = SPREAD) -> DataFrame:
+    """``rows JOIN table USING (key)`` with each key's rows spread over ``spread`` partitions.
+
+    ``table`` is much smaller than ``rows`` (account figures beside postings, say). It is
+    repeated once per part, and a hash of the column ``spread_by`` deals a key's rows to the
+    parts, so a key with a third of all rows does not land in one task. The shape does not
+    depend on adaptive execution, which can't split a join whose input comes straight from an
+    aggregation or whose partitioning a later step needs. ``how`` is ``inner`` or ``left``.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(spread)).cast("int"))
+    parts = table.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return dealt.join(parts, [key, "_part"], how).drop("_part")
+
+
+def without_rows(keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of ``keys`` whose key does not occur in ``rows``.
+
+    Only the distinct keys of ``rows`` are shuffled, so a hot key is one row by then.
     """
-    matched = keys.join(rows, key)
     present = rows.select(key).filter(F.col(key).isNotNull()).distinct()
-    missing = keys.join(present, key, "left_anti")
-    return matched.unionByName(missing, allowMissingColumns=True)
+    return keys.join(present, key, "left_anti")
+
+
+def keep_unmatched(keys: DataFrame, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """``keys LEFT JOIN rows USING (key)`` for few ``keys`` and many ``rows``, some keys hot."""
+    return lookup(rows, keys, key, spread_by).unionByName(
+        without_rows(keys, rows, key), allowMissingColumns=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.codes import (RISK_SEVERITY, payment_risk_level, risk_label,
                                         severity_label, severity_rank)
 from ledgerlens.functions.shape import conform
-from ledgerlens.operators.joins import keep_unmatched
+from ledgerlens.operators.joins import keep_unmatched, lookup, without_rows
 from ledgerlens.operators.ledger import current_ledger
 from ledgerlens.operators.tiling import exact_ntiles
 from ledgerlens.plans.profile import monthly_inflow
@@ -36,11 +36,11 @@ def loan_rows(account: DataFrame, ledger: DataFrame, loan: DataFrame) -> DataFra
     its loans are lost, as in the published grading.
     """
     postings = ledger.select("account_id", "trans_id", "balance")
-    rows = keep_unmatched(account.select("account_id"), postings, "account_id")
-    loans = loan.select(F.col("account_id").alias("_loan_account"), "loan_id", "amount", "status")
-    # Loans attach through the posting's account, so a posting-less row gets none.
-    on = (F.col("account_id") == F.col("_loan_account")) & F.col("trans_id").isNotNull()
-    return rows.join(loans, on, "left").drop("_loan_account")
+    accounts = account.select("account_id")
+    # Accounts and loans are joined first: the postings then need one join only.
+    loans = accounts.join(loan.select("account_id", "loan_id", "amount", "status"), "account_id", "left")
+    return lookup(postings, loans, "account_id", spread_by="trans_id").unionByName(
+        without_rows(accounts, postings, "account_id"), allowMissingColumns=True)
 
 
 def risk_factors(account: DataFrame, ledger: DataFrame, loan: DataFrame,
@@ -120,7 +120,7 @@ def corrected_risk_rows(account: DataFrame, ledger: DataFrame, loan: DataFrame,
     loans = (loan.join(account.select("account_id"), "account_id")
              .select("account_id", "loan_id", "amount", "status"))
     postings = ledger.select("account_id", "trans_id", "balance")
-    rows = keep_unmatched(loans, postings, "account_id")
+    rows = keep_unmatched(loans, postings, "account_id", spread_by="trans_id")
     ties = [F.col("account_id").asc(), F.col("loan_id").asc(), F.col("trans_id").asc()]
     tiled = exact_ntiles(rows, 3, {
         "loan_weight": [F.col("amount").asc()] + ties,

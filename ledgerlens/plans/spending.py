@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.codes import CREDIT, DEBIT, OUTFLOW_TYPES, transaction_group
 from ledgerlens.functions.demographics import month_text
 from ledgerlens.functions.shape import conform
+from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.ledger import current_ledger
 from ledgerlens.plans.sql import ACCOUNT_TOTALS_CTE, GROUP_CASE, with_ledger
 from ledgerlens.sources.storage import publish_view
@@ -95,13 +96,11 @@ def overdraft_risk(spark: SparkSession, base: str) -> DataFrame:
 def financial_summary(ledger: DataFrame) -> DataFrame:
     """Each posting with its category and its account's totals and overdraft flag.
 
-    The totals are one row per account joined back to the postings. At scale
-    the join is a sort-merge join on ``account_id`` whose skewed partitions
-    (a hot account) adaptive execution splits; small totals are broadcast by
-    the planner on measured size.
+    The totals are one row per account, looked up for each posting. A hot
+    account's postings are spread over several partitions for that.
     """
     totals = account_totals(ledger)
-    return (ledger.join(totals, "account_id", "left")
+    return (lookup(ledger, totals, "account_id", spread_by="trans_id", how="left")
             .select("trans_id", "account_id",
                     F.date_format("date", "yyyy-MM-dd").alias("date"),
                     "amount", "balance", "total_transactions", "total_inflows",

@@ -13,7 +13,7 @@ from collections import defaultdict
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import keep_unmatched
+from ledgerlens.operators.joins import keep_unmatched, lookup
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.merge import read_ledger, write_batch
 from ledgerlens.operators.sequence import with_previous, with_running_sum
@@ -85,11 +85,31 @@ def test_keep_unmatched_equals_left_join(spark):
     keys = spark.createDataFrame([(k, f"k{k}") for k in range(0, 12)], "account_id long, name string")
     rows = _postings(spark).select("account_id", "trans_id")
     rows = rows.unionByName(spark.createDataFrame([(None, 999)], "account_id long, trans_id long"))
-    mine = keep_unmatched(keys, rows, "account_id").select("account_id", "name", "trans_id")
+    mine = keep_unmatched(keys, rows, "account_id", "trans_id").select("account_id", "name", "trans_id")
     plain = keys.join(rows, "account_id", "left").select("account_id", "name", "trans_id")
     assert sorted(mine.collect(), key=str) == sorted(plain.collect(), key=str)
 
 
+def test_lookup_spreads_a_hot_key(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = _postings(spark, n=4000).select("account_id", "trans_id")
+        names = spark.createDataFrame([(k, f"k{k}") for k in range(1, 9)], "account_id long, name string")
+        joined = lookup(rows, names, "account_id", "trans_id", how="left")
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+        plain = rows.join(names, "account_id", "left").collect()
+        assert sorted(joined.select("account_id", "trans_id", "name").collect(), key=str) == sorted(plain, key=str)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    # Account 1 has 60 % of the rows; no task gets a third of them.
+    assert max(r["count"] for r in tasks) < 4000 / 3
+
+
 def _feed(spark, rows):
     schema = "trans_id long, amount int, loaded_at timestamp"
     return spark.createDataFrame(rows, schema)
