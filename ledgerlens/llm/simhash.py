@@ -185,6 +185,11 @@ def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate group."""
-    kept = near_duplicates(documents).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, documents["doc_id"] == kept["_kept"], "left_semi")
+    """Keep the document with the smallest ``doc_id`` of each near-duplicate group.
+
+    Rows that share this ``doc_id`` all stay. So do rows without a ``doc_id`` if a group has no
+    other rows, since nothing tells them apart.
+    """
+    kept = near_duplicates(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("doc_id").alias("_kept")).distinct()
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")

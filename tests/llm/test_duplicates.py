@@ -88,3 +88,9 @@ def test_near_duplicates(spark, monkeypatch):
     assert got == {k: (f"{int(prints[k]):016x}", int(want[k])) for k in range(len(texts))}
     assert {r.doc_id for r in simhash.one_of_each(documents).collect()} == set(want.tolist())
     assert simhash.near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_documents_without_an_id_stay(spark):
+    rows = [(None, "one text without a copy"), (3, "some other words here"), (4, "some other words here")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in simhash.one_of_each(documents).collect()} == {None, 3}
