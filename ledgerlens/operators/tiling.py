@@ -89,3 +89,16 @@ def exact_ntiles(df: DataFrame, k: int, orders: dict[str, list[Column]],
     for name, order in orders.items():
         df = exact_ntile(df, k, order, name, buckets=buckets)
     return df
+
+
+def exact_ntile_within(df: DataFrame, group: str, k: int, order: list[Column], name: str,
+                       buckets: int | None = None) -> DataFrame:
+    """Add column ``name``: each row's tile under ``NTILE(k) OVER (PARTITION BY group ORDER BY order)``.
+
+    Meant for few groups of many rows each, such as years: one range partitioning serves all of
+    them, and only a row per group (its first position and size) is sent to every task.
+    """
+    pos = with_global_position(df, [F.col(group), *order], name="_pos", buckets=buckets)
+    sizes = pos.groupBy(group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    return (pos.join(F.broadcast(sizes), group)
+            .withColumn(name, tile_of(F.col("_pos") - F.col("_first") + 1, "_n", k)).drop("_pos", "_first", "_n"))

@@ -154,6 +154,15 @@ def customer_segmentation(spark: SparkSession, base: str) -> DataFrame:
                         "customer_segmentation")
 
 
+def corrected_segment(freq: str = "frequency_tile", bal: str = "balance_tile") -> F.Column:
+    """Segment label of a pair of ascending thirds; every pair has one."""
+    f, b = F.col(freq), F.col(bal)
+    return (F.when((f == 1) & (b == 1), "At-Risk")
+            .when((f == 3) & (b == 3), "High-Value")
+            .when((f == 1) | (b == 1), "Low-Engagement")
+            .otherwise("Regular"))
+
+
 def corrected_segments(ledger: DataFrame, buckets: int | None = None) -> DataFrame:
     """Ascending thirds of plain counts and balances, with every cell labelled."""
     acc = account_activity(ledger).withColumnRenamed("n", "total_transactions")
@@ -161,12 +170,7 @@ def corrected_segments(ledger: DataFrame, buckets: int | None = None) -> DataFra
         "frequency_tile": [F.col("total_transactions").asc(), F.col("account_id").asc()],
         "balance_tile": [F.col("latest_balance").asc_nulls_first(), F.col("account_id").asc()],
     }, buckets=buckets)
-    f, b = F.col("frequency_tile"), F.col("balance_tile")
-    label = (F.when((f == 1) & (b == 1), "At-Risk")
-             .when((f == 3) & (b == 3), "High-Value")
-             .when((f == 1) | (b == 1), "Low-Engagement")
-             .otherwise("Regular"))
-    return tiled.withColumn("customer_segment", label)
+    return tiled.withColumn("customer_segment", corrected_segment())
 
 
 def corrected_customer_segments(spark: SparkSession, base: str) -> DataFrame:
