@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.demographics import as_date
 from ledgerlens.functions.shape import conform
 from ledgerlens.operators.ledger import shared_ledger
+from ledgerlens.plans.profile import decode_clients
 from ledgerlens.plans.risk import _labelled, reduce_alphabetical, risk_factors
 from ledgerlens.plans.segments import segments
 from ledgerlens.plans.spending import account_totals
-from ledgerlens.plans.sql import ACCOUNT_TOTALS_CTE, with_ledger
+from ledgerlens.plans.sql import ACCOUNT_TOTALS_CTE, BIRTH_CTE, with_ledger
+from ledgerlens.sources.storage import fresh_path, publish_view, write_table
 from ledgerlens.sources.tables import BankTables
 
 AS_OF = "2025-06-30"
@@ -25,6 +27,8 @@ ACCOUNT_360_COLUMNS = ("account_id BIGINT, district_name STRING, account_duratio
                        "total_transactions BIGINT, total_inflows BIGINT, total_outflows BIGINT, "
                        "min_balance DECIMAL(18,2), customer_segment STRING, overall_risk STRING, "
                        "active_status STRING, owner_client_id BIGINT")
+DASHBOARD_COLUMNS = ("region STRING, age_buckets STRING, gender STRING, customer_segment STRING, overall_risk STRING, "
+                     "accounts BIGINT, total_transactions BIGINT, total_inflows BIGINT, total_outflows BIGINT")
 
 
 def owners(disp: DataFrame) -> DataFrame:
@@ -62,13 +66,39 @@ def account_360(spark: SparkSession, base: str) -> DataFrame:
     return conform(account_overview(BankTables(spark, base)), ACCOUNT_360_COLUMNS)
 
 
-# Reference SQL for the job above.
-ACCOUNT_360_SQL = with_ledger("""
+def dashboard_accounts(t: BankTables, as_of=AS_OF) -> DataFrame:
+    """The wide account row with its region and the owner's age band and gender."""
+    overview = conform(account_overview(t, as_of), ACCOUNT_360_COLUMNS)
+    regions = (t.account.select("account_id", "district_id")
+               .join(t.district.select(F.col("A1").alias("district_id"), F.col("A3").alias("region")), "district_id", "left")
+               .select("account_id", "region"))
+    owner = decode_clients(t.client, as_of).select(F.col("client_id").alias("owner_client_id"), "age_buckets", "gender")
+    return overview.join(regions, "account_id", "left").join(owner, "owner_client_id", "left")
+
+
+def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild the dashboard: a table of accounts and its summary by the dashboard's filters.
+
+    Each run writes both tables to new folders and then points the views ``dashboard_accounts`` and
+    ``dashboard_summary`` at them. Until then readers see the tables of the run before, and a run that
+    stops half-way changes nothing for them.
+    """
+    accounts = write_table(dashboard_accounts(BankTables(spark, base)), fresh_path(spark, "dashboard-accounts"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    summary = (accounts.groupBy("region", "age_buckets", "gender", "customer_segment", "overall_risk")
+               .agg(F.count(F.lit(1)).alias("accounts"), *map(total, ("total_transactions", "total_inflows", "total_outflows"))))
+    summary = write_table(conform(summary, DASHBOARD_COLUMNS), fresh_path(spark, "dashboard-summary"))
+    publish_view(accounts, "dashboard_accounts")
+    return publish_view(summary, "dashboard_summary")
+
+
+# Reference SQL for the jobs above.
+_PER_ACCOUNT_SQL = """
 SELECT a.account_id, d.A2 AS district_name,
        CAST(DATE '2025-06-30' - a.date AS INT) AS account_duration_days,
-       coalesce(t.total_transactions, 0), t.total_inflows, t.total_outflows, t.min_balance,
+       coalesce(t.total_transactions, 0) AS total_transactions, t.total_inflows, t.total_outflows, t.min_balance,
        s.customer_segment, r.overall_risk,
-       CASE WHEN t.account_id IS NULL THEN 'Inactive' ELSE 'Active' END,
+       CASE WHEN t.account_id IS NULL THEN 'Inactive' ELSE 'Active' END AS active_status,
        o.owner_client_id
 FROM account a
 LEFT JOIN district d ON d.A1 = a.district_id
@@ -76,8 +106,9 @@ LEFT JOIN totals t ON t.account_id = a.account_id
 LEFT JOIN seg s ON s.account_id = a.account_id
 LEFT JOIN risk r ON r.account_id = a.account_id
 LEFT JOIN (SELECT account_id, min(client_id) AS owner_client_id FROM disp
-           WHERE upper(trim(type)) = 'OWNER' GROUP BY account_id) o ON o.account_id = a.account_id""",
-    ACCOUNT_TOTALS_CTE, """
+           WHERE upper(trim(type)) = 'OWNER' GROUP BY account_id) o ON o.account_id = a.account_id"""
+
+_PART_CTES = (ACCOUNT_TOTALS_CTE, """
 seg AS (
     SELECT account_id,
            CASE WHEN tc = 3 AND bc = 3 THEN 'High-Value' WHEN tc = 2 AND bc = 2 THEN 'Regular'
@@ -112,3 +143,14 @@ risk AS (
           LEFT JOIN loan l ON t.account_id = l.account_id)
     GROUP BY account_id
 )""")
+
+ACCOUNT_360_SQL = with_ledger(_PER_ACCOUNT_SQL, *_PART_CTES)
+
+DASHBOARD_REFRESH_SQL = with_ledger("""
+SELECT d.A3, c.age_buckets, c.gender, o.customer_segment, o.overall_risk, count(*), sum(o.total_transactions),
+       coalesce(sum(o.total_inflows), 0), coalesce(sum(o.total_outflows), 0)
+FROM per_account o JOIN account a ON a.account_id = o.account_id
+LEFT JOIN district d ON d.A1 = a.district_id
+LEFT JOIN aged c ON c.client_id = o.owner_client_id
+GROUP BY ALL""", *_PART_CTES, BIRTH_CTE, f"""
+per_account AS ({_PER_ACCOUNT_SQL})""")
