@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.shape import conform
-from ledgerlens.operators.ledger import current_ledger
+from ledgerlens.operators.ledger import shared_ledger
 from ledgerlens.plans.sql import with_ledger
 from ledgerlens.sources.tables import BankTables
 
@@ -78,7 +78,8 @@ def repayment_status(loan: DataFrame, ledger: DataFrame) -> DataFrame:
 def loan_repayment_tracking(spark: SparkSession, base: str) -> DataFrame:
     """Monthly instalments due against loan payments received, per borrowing account."""
     t = BankTables(spark, base)
-    return conform(repayment_status(t.loan, current_ledger(t.trans)), REPAYMENT_COLUMNS)
+    ledger = shared_ledger(t.trans, ("account_id", "date", "amount", "k_symbol"))
+    return conform(repayment_status(t.loan, ledger), REPAYMENT_COLUMNS)
 
 
 # Reference SQL for the job above.

@@ -15,7 +15,7 @@ from ledgerlens.functions.codes import CREDIT, DEBIT, OUTFLOW_TYPES, transaction
 from ledgerlens.functions.demographics import month_text
 from ledgerlens.functions.shape import conform
 from ledgerlens.operators.joins import lookup
-from ledgerlens.operators.ledger import current_ledger
+from ledgerlens.operators.ledger import current_ledger, shared_ledger
 from ledgerlens.plans.sql import ACCOUNT_TOTALS_CTE, GROUP_CASE, with_ledger
 from ledgerlens.sources.storage import publish_view
 from ledgerlens.sources.tables import BankTables
@@ -112,7 +112,7 @@ def financial_summary(ledger: DataFrame) -> DataFrame:
 
 def customer_financial_summary(spark: SparkSession, base: str) -> DataFrame:
     """Postings with category and account figures, published as a view."""
-    df = financial_summary(current_ledger(BankTables(spark, base).trans))
+    df = financial_summary(shared_ledger(BankTables(spark, base).trans))
     return publish_view(conform(df, "trans_id BIGINT, account_id BIGINT, date STRING, "
                                     "amount DECIMAL(18,2), balance DECIMAL(18,2), "
                                     "total_transactions BIGINT, total_inflows BIGINT, "
