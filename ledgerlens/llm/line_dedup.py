@@ -6,7 +6,8 @@ positions by their first line, then by the first two, four and so on, each round
 pairs of earlier ranks. Positions that share their first n lines form a
 longest-common-prefix interval; it is found by two overlapping ranks that cover n lines.
 In each interval the first copy in the order of ``doc_id`` stays. Together, the intervals
-of at least ``min_words`` words cover exactly the maximal repeated runs of that size.
+of at least ``min_words`` words cover exactly the maximal repeated runs of that size. By
+default one word is enough, so every repeated run counts, however short.
 
 Lines that occur once cannot be in a repeated run and drop out before the first round, and
 so do positions whose run has become unique. Ranks come from a range partitioning of
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.corpus import read, stored
 from ledgerlens.operators.tiling import with_global_position
 
-MIN_WORDS = 10
+MIN_WORDS = 1
 _WORD = r"[^\x20\x09-\x0D]+"
 #: A document: equal rows are one, and rows that share a doc_id but not the text are two.
 _DOC = ["doc", "version"]

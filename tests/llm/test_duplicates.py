@@ -39,6 +39,13 @@ def test_repeated_runs_are_deleted(spark):
     assert [got[k] for k in range(len(texts))] == _without_runs(texts, 4)
 
 
+def test_short_repeated_lines_are_deleted(spark):
+    rows = [(1, "Read more.\none two"), (2, "three four\nRead more."), (3, "Read more.\n\nfive")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.delete_repeated_lines(documents).collect()}
+    assert got == {1: rows[0][1], 2: "three four", 3: "\nfive"}
+
+
 def test_line_dedup_without_repeats(spark):
     documents = spark.createDataFrame([(1, "one\ntwo"), (None, None)], "doc_id long, text string")
     assert sorted(line_dedup.without_repeated_lines(documents).collect(), key=str) == sorted(documents.collect(), key=str)
