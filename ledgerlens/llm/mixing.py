@@ -30,6 +30,7 @@ BUCKETS = 1 << 15
 STEPS = 40
 CLOSE_ENOUGH = 1e-4  # of all tokens, by which a domain may miss its target
 TARGETS = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
+WHOLE = "good"       # the domain that is used in full; the other shares are upper limits
 _SMOOTHING = 1.0
 
 
@@ -119,12 +120,14 @@ def _totals(members: DataFrame, steps: list[np.ndarray], most: float, n_domains:
     return out
 
 
-def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float = np.inf) -> DataFrame:
+def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float = np.inf,
+                 whole: str | None = None) -> DataFrame:
     """Each document's ``n_tokens``, ``membership`` in the domains of ``targets``, ``rate`` and ``copies``.
 
     ``targets`` gives each domain's share of the tokens. The size of the mix is the largest for which
-    no domain with a share is needed more than once on average. ``most`` limits a single document's
-    rate. ``copies`` is the rate rounded up or down by a hash of the document, in proportion.
+    no domain with a share is needed more than once on average. If ``whole`` names a domain, the mix takes
+    all of that domain instead, and the other shares are upper limits: a domain that has less is used once.
+    ``most`` limits a single document's rate. ``copies`` is the rate rounded up or down by a hash of the document, in proportion.
 
     A null or empty text has no tokens, equal memberships and the rate these give. Equal rows get equal
     results; an empty table gives none. Columns other than ``doc_id`` and ``text`` are ignored.
@@ -136,12 +139,13 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
         "memberships")
     share = np.array([targets[d] for d in domains]) / sum(targets.values())
     there = _totals(members, [], most, len(domains))
-    size = min((n / s for n, s in zip(there, share) if s), default=0.0)
+    size = min((n / s for d, n, s in zip(domains, there, share) if s and whole in (None, d)), default=0.0)
+    goal = size * share if whole is None else np.minimum(size * share, there)
     # Residuals are weighted by the domains' sizes. With that, a unit step never overshoots.
     steps: list[np.ndarray] = []
     now = there
-    while len(steps) < STEPS and np.abs(now - size * share).max() > CLOSE_ENOUGH * there.sum():
-        steps.append((now - size * share) / np.maximum(there, 1))
+    while len(steps) < STEPS and np.abs(now - goal).max() > CLOSE_ENOUGH * there.sum():
+        steps.append((now - goal) / np.maximum(there, 1))
         now = _totals(members, steps, most, len(domains))
     rated = members.mapInArrow(functools.partial(_with_rates, steps=steps, most=most, totals=False),
                                "doc_id bigint, n_tokens bigint, membership array<double>, rate double")
@@ -156,12 +160,13 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Rates that bring the corpus in ``folder`` to the shares in ``TARGETS``."""
-    return mixing_rates(read(spark, folder, "documents"), label_domains(read(spark, folder, "labels")), TARGETS)
+    """Rates that use all good text in ``folder`` and hold the rest to its shares in ``TARGETS``."""
+    return mixing_rates(read(spark, folder, "documents"), label_domains(read(spark, folder, "labels")), TARGETS,
+                        whole=WHOLE)
 
 
 def mixed(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the mix to ``TARGETS`` takes, each at most once."""
-    taken = mixing_rates(documents, label_domains(labels), TARGETS, most=1.0).where("copies > 0").select(
+    taken = mixing_rates(documents, label_domains(labels), TARGETS, most=1.0, whole=WHOLE).where("copies > 0").select(
         F.col("doc_id").alias("_taken")).distinct()
     return documents.join(taken, documents["doc_id"].eqNullSafe(taken["_taken"]), "left_semi")

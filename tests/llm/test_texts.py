@@ -54,6 +54,12 @@ def test_mixing_meets_targets(documents):
     assert mixing.mixing_rates(documents.limit(0), labelled, {"good": 1.0}).count() == 0
 
 
+def test_scarce_poor_text_costs_no_good_text(documents):
+    labels = documents.selectExpr("doc_id", "CAST(doc_id % 5 != 0 AS INT) AS quality", "0 AS toxic")
+    scarce = documents.where("doc_id < 100 AND (doc_id % 5 != 0 OR doc_id = 5)")
+    assert {r.doc_id for r in mixing.mixed(scarce, labels).collect()} == {k for k in range(100) if k % 5 or k == 5}
+
+
 def test_language(spark):
     rnd = random.Random(2)
     words = {"xx": ["bana", "nabo", "bobana", "anbo"], "yy": ["kite", "tiki", "ekit", "kekit"]}
