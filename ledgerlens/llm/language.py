@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.corpus import read, stored
+from ledgerlens.llm.corpus import read
 
 UNKNOWN = "und"
 SAMPLE = 1_200      # labelled documents that the model is fitted on, spread over the languages
@@ -157,9 +157,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify(documents, fit(documents.where(~held_out())))
 
 
+def _clear(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+    """The rows whose text is clearly in one of the model's languages."""
+    scorer = model.scorer()
+    for batch in batches:
+        language, score = scorer.predict(batch.column("text").to_pylist())
+        yield batch.filter(pa.array((np.array(language, object) != UNKNOWN) & (score >= LEAST_SCORE), pa.bool_()))
+
+
 def in_known_language(documents: DataFrame) -> DataFrame:
-    """Drop documents without letters and those that are not clearly in a learned language."""
-    found = stored(identify(documents, fit(documents.where(~held_out()))), "languages")
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SCORE)).select(
-        F.col("doc_id").alias("_rejected"))
-    return documents.join(rejected, documents["doc_id"].eqNullSafe(rejected["_rejected"]), "left_anti")
+    """Drop documents without letters and those that are not clearly in a learned language.
+
+    Every row is judged by its own text, whatever other rows share its ``doc_id``.
+    """
+    model = fit(documents.where(~held_out()))
+    return documents.mapInArrow(functools.partial(_clear, model=model), documents.schema)

@@ -85,8 +85,8 @@ def _members(batches: Iterator[pa.RecordBatch], likelihood: np.ndarray) -> Itera
         share = np.exp(score - score.max(axis=1, keepdims=True))
         share /= share.sum(axis=1, keepdims=True)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), pa.array(list(share), pa.list_(pa.float64()))],
-            ["doc_id", "n_tokens", "membership"])
+            [batch.column("doc_id"), batch.column("version"), pa.array(np.diff(bounds), pa.int64()),
+             pa.array(list(share), pa.list_(pa.float64()))], ["doc_id", "version", "n_tokens", "membership"])
 
 
 def _rates(membership: np.ndarray, steps: list[np.ndarray], most: float) -> np.ndarray:
@@ -124,6 +124,8 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
                  whole: str | None = None) -> DataFrame:
     """Each document's ``n_tokens``, ``membership`` in the domains of ``targets``, ``rate`` and ``copies``.
 
+    ``version`` is a hash of the text that tells apart documents with the same ``doc_id`` or none.
+
     ``targets`` gives each domain's share of the tokens. The size of the mix is the largest for which
     no domain with a share is needed more than once on average. If ``whole`` names a domain, the mix takes
     all of that domain instead, and the other shares are upper limits: a domain that has less is used once.
@@ -134,9 +136,9 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     """
     domains = list(targets)
     likelihood = fit_domains(documents, labelled, domains)
-    members = stored(documents.select("doc_id", "text").mapInArrow(
-        functools.partial(_members, likelihood=likelihood), "doc_id bigint, n_tokens bigint, membership array<double>"),
-        "memberships")
+    columns = "doc_id bigint, version bigint, n_tokens bigint, membership array<double>"
+    members = stored(documents.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
+        functools.partial(_members, likelihood=likelihood), columns), "memberships")
     share = np.array([targets[d] for d in domains]) / sum(targets.values())
     there = _totals(members, [], most, len(domains))
     size = min((n / s for d, n, s in zip(domains, there, share) if s and whole in (None, d)), default=0.0)
@@ -148,8 +150,8 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
         steps.append((now - goal) / np.maximum(there, 1))
         now = _totals(members, steps, most, len(domains))
     rated = members.mapInArrow(functools.partial(_with_rates, steps=steps, most=most, totals=False),
-                               "doc_id bigint, n_tokens bigint, membership array<double>, rate double")
-    chance = F.xxhash64(F.lit("copies"), "doc_id").bitwiseAND(F.lit((1 << 52) - 1)) / float(1 << 52)
+                               f"{columns}, rate double")
+    chance = F.xxhash64(F.lit("copies"), "doc_id", "version").bitwiseAND(F.lit((1 << 52) - 1)) / float(1 << 52)
     return rated.withColumn("copies", F.floor(F.col("rate") + chance))
 
 
@@ -162,11 +164,12 @@ def label_domains(labels: DataFrame) -> DataFrame:
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Rates that use all good text in ``folder`` and hold the rest to its shares in ``TARGETS``."""
     return mixing_rates(read(spark, folder, "documents"), label_domains(read(spark, folder, "labels")), TARGETS,
-                        whole=WHOLE)
+                        whole=WHOLE).drop("version")
 
 
 def mixed(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the mix to ``TARGETS`` takes, each at most once."""
     taken = mixing_rates(documents, label_domains(labels), TARGETS, most=1.0, whole=WHOLE).where("copies > 0").select(
-        F.col("doc_id").alias("_taken")).distinct()
-    return documents.join(taken, documents["doc_id"].eqNullSafe(taken["_taken"]), "left_semi")
+        F.col("doc_id").alias("_taken"), F.col("version").alias("_version")).distinct()
+    return documents.join(taken, documents["doc_id"].eqNullSafe(taken["_taken"])
+                          & (F.xxhash64(documents["text"]) == taken["_version"]), "left_semi")

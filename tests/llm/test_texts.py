@@ -74,6 +74,17 @@ def test_language(spark):
     assert {r.lang_pred for r in language.identify(documents, nothing).collect()} == {"und"}
 
 
+def test_rows_are_judged_apart_from_others_with_their_id(spark, documents):
+    shared = "CASE WHEN doc_id < 20 THEN NULL WHEN doc_id < 40 THEN 20 ELSE doc_id END AS doc_id"
+    rows = documents.where("doc_id < 100").selectExpr("doc_id AS row", shared, "text", "'xx' AS lang")
+    empty = spark.createDataFrame([(200, None, "1 2", "xx"), (201, 20, "", "xx")], rows.schema)
+    assert {r.row for r in language.in_known_language(rows.where("row % 5 != 0").union(empty)).collect()} == {
+        k for k in range(100) if k % 5}
+    # Labels by id: the rows from 40 on, where every fifth is toxic.
+    labels = rows.where("row >= 40").selectExpr("doc_id", "1 AS quality", "CAST(row % 5 = 0 AS INT) AS toxic")
+    assert {r.row for r in mixing.mixed(rows, labels).collect()} == {k for k in range(100) if k % 5}
+
+
 def test_personal_spans():
     # Made-up addresses and numbers.
     text = "\u00e9 a@b.co, x@y 1.2.3.4 300.1.1.1, 4111 1111 1111 1111 or +1 (234) 567-8900"
