@@ -29,10 +29,12 @@ SAMPLE = 1_200      # labelled documents that the model is fitted on, spread ove
 LANDMARKS = 240
 RIDGE = 0.1
 HELD_OUT_FOLDS = 5
-LEAST_SCORE = 0.4   # documents that score less are not clearly in any learned language
+LOST = 0.001        # share of held-out documents that may be less clear than the limit's starting point
+SLACK = 0.7         # the limit as a share of that point, for texts unlike the held-out ones
 
 _TOGETHER = 128     # texts scored in one matrix product
 _FIRST_PAIR, _FIRST_TRIPLE, _ALL_GRAMS = 1 << 8, (1 << 8) + (1 << 16), (1 << 8) + (1 << 16) + (1 << 24)
+_BLANK = _FIRST_TRIPLE + 0x202020
 _LETTER = regex.compile(r"\p{L}")
 #: Digits, punctuation and white space say nothing about a language: all become spaces.
 _LETTERS_ONLY = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -69,6 +71,21 @@ class _Scorer:
         found = found[:, 1:]
         return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
 
+    def known_share(self, text: str) -> float:
+        """Share of the text's triples of bytes that the landmarks have, blanks aside."""
+        grams = _grams(text)
+        triples = grams[(grams >= _FIRST_TRIPLE) & (grams != _BLANK)]
+        return float(np.mean(self.column[triples if len(triples) else grams] > 0))
+
+    def clarity(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """The best language of each text, and its score times the share of n-grams known.
+
+        The score alone does not tell: a text without any known n-gram is in the middle of the scale.
+        """
+        languages, scores = self.predict(texts)
+        known = [self.known_share(t) if l != UNKNOWN else 0.0 for t, l in zip(texts, languages)]
+        return languages, scores * np.array(known)
+
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The best language of each text and its score from 0 to 1."""
         languages = np.full(len(texts), UNKNOWN, object)
@@ -157,12 +174,35 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify(documents, fit(documents.where(~held_out())))
 
 
-def _clear(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _clarity(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+    """How clear the language of each labelled text is, where the model finds the right one."""
+    scorer = model.scorer()
+    for batch in batches:
+        language, clarity = scorer.clarity(batch.column("text").to_pylist())
+        right = np.array(language, object) == np.array(batch.column("lang").to_pylist(), object)
+        yield pa.RecordBatch.from_arrays([pa.array(clarity[right])], ["clarity"])
+
+
+def least_clarity(documents: DataFrame, model: LanguageModel) -> float:
+    """The clarity below which a text is in none of the model's languages.
+
+    It is taken from labelled documents that the model has not seen, or from all if there are none.
+    """
+    labelled = documents.where("lang IS NOT NULL").select("lang", "text", held_out().alias("held_out"))
+    for known in (labelled.where("held_out"), labelled):
+        low = known.select("lang", "text").mapInArrow(functools.partial(_clarity, model=model), "clarity double").agg(
+            F.percentile_approx("clarity", LOST, 100_000)).first()[0]
+        if low is not None:
+            return SLACK * low
+    return 0.0
+
+
+def _clear(batches: Iterator[pa.RecordBatch], model: LanguageModel, least: float) -> Iterator[pa.RecordBatch]:
     """The rows whose text is clearly in one of the model's languages."""
     scorer = model.scorer()
     for batch in batches:
-        language, score = scorer.predict(batch.column("text").to_pylist())
-        yield batch.filter(pa.array((np.array(language, object) != UNKNOWN) & (score >= LEAST_SCORE), pa.bool_()))
+        language, clarity = scorer.clarity(batch.column("text").to_pylist())
+        yield batch.filter(pa.array((np.array(language, object) != UNKNOWN) & (clarity >= least), pa.bool_()))
 
 
 def in_known_language(documents: DataFrame) -> DataFrame:
@@ -171,4 +211,4 @@ def in_known_language(documents: DataFrame) -> DataFrame:
     Every row is judged by its own text, whatever other rows share its ``doc_id``.
     """
     model = fit(documents.where(~held_out()))
-    return documents.mapInArrow(functools.partial(_clear, model=model), documents.schema)
+    return documents.mapInArrow(functools.partial(_clear, model=model, least=least_clarity(documents, model)), documents.schema)

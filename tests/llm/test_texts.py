@@ -74,6 +74,17 @@ def test_language(spark):
     assert {r.lang_pred for r in language.identify(documents, nothing).collect()} == {"und"}
 
 
+def test_unknown_languages_are_dropped(spark):
+    rnd = random.Random(4)
+    words = {"en": GOOD, "es": "el la de que y en los se del las por un para con una su al lo como".split()}
+    rows = [(k, " ".join(rnd.choice(words[w]) for _ in range(40)), w) for k, w in enumerate(["en", "es"] * 60)]
+    foreign = ["Сегодня утром мы пошли на рынок, чтобы купить хлеб.", "今天早上我们去市场买了新鲜的蔬菜。",
+               "Dziś rano poszliśmy na targ, żeby kupić świeże warzywa.", "qzxv wkjq zzpf vvkx jqgh"]
+    documents = spark.createDataFrame(rows + [(200 + k, t, None) for k, t in enumerate(foreign)],
+                                      "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language.in_known_language(documents).collect()} == set(range(120))
+
+
 def test_rows_are_judged_apart_from_others_with_their_id(spark, documents):
     shared = "CASE WHEN doc_id < 20 THEN NULL WHEN doc_id < 40 THEN 20 ELSE doc_id END AS doc_id"
     rows = documents.where("doc_id < 100").selectExpr("doc_id AS row", shared, "text", "'xx' AS lang")
