@@ -7,8 +7,9 @@ the information it gives about the entity (pointwise mutual information over the
 occurrences), as a share of all information the entity carries. Terms that reveal a lot are
 generalised to their kind; terms that reveal nearly all of it are removed.
 
-Joint occurrences are counted near the entity's mentions, in all documents. Repeated copies
-of one passage are a single piece of evidence, and a term needs several of them.
+Joint occurrences are counted over whole documents. Copies of one text are a single piece of
+evidence. The fewer there are, the more the estimate is drawn towards what the entity's share
+of all documents gives, so a term seen beside it once is generalised rather than removed.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -30,9 +32,7 @@ from ledgerlens.llm.corpus import read, stored
 KINDS = ("email", "ip", "card", "phone")
 GENERALISED, REMOVED = "generalised", "removed"
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95  # share of an entity's information that a term reveals
-LEAST_CONTEXTS = 3
-NEAR_WORDS = 8
-_NEAR_CHARS = 200
+PRIOR_CONTEXTS = 1.0  # texts' worth of evidence that a term tells nothing about an entity
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -111,55 +111,70 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), _span_list(spans),
              pa.array([sorted({_entity(t, s) for s in own}) for t, own in zip(texts, spans)], pa.list_(pa.int64())),
-             pa.array([t if own else None for t, own in zip(texts, spans)], pa.string())],
-            ["doc_id", "spans", "entities", "text"])
+             pa.array([t if own else None for t, own in zip(texts, spans)], pa.string()),
+             pa.array([xxh64_intdigest(t) - (1 << 63) if own else None for t, own in zip(texts, spans)], pa.int64())],
+            ["doc_id", "spans", "entities", "text", "context"])
 
 
-def _nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Terms around each mention of an entity, with a hash of the passage."""
+def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each text's different terms: numbers of texts, numbers of terms, and the terms."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\PL+", " ")
+    words = pc.ascii_split_whitespace(letters)
+    coded = words.flatten().dictionary_encode()
+    size = max(1, len(coded.dictionary))
+    row = np.repeat(np.arange(len(words), dtype=np.int64), pc.list_value_length(words).to_numpy(zero_copy_only=False))
+    pairs = np.unique(row * size + coded.indices.to_numpy(zero_copy_only=False))
+    return pairs // size, pairs % size, coded.dictionary
+
+
+def _context_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            for span in _spans_of(spans):
-                _, start, end = span
-                before = _TERM.findall(text[max(0, start - _NEAR_CHARS):start].lower())[-NEAR_WORDS:]
-                after = _TERM.findall(text[end:end + _NEAR_CHARS].lower())[:NEAR_WORDS]
-                context = xxh64_intdigest(" ".join(before + after)) - (1 << 63)
-                rows += [(_entity(text, span), term, context) for term in {*before, *after}]
-        entity, term, context = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(entity, pa.int64()), pa.array(term, pa.string()), pa.array(context, pa.int64())],
-            ["entity", "term", "context"])
+        row, term, terms = _distinct_terms(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([batch.column("context").take(pa.array(row)), terms.take(pa.array(term))],
+                                         ["context", "term"])
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each term occurs in the batch."""
+    """How many documents of the batch have each term."""
     for batch in batches:
-        letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(batch.column("text"), "")), r"\PL+", " ")
-        counts = pc.value_counts(pc.ascii_split_whitespace(letters).flatten())
-        yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], ["term", "n"])
+        _, term, terms = _distinct_terms(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([terms, pa.array(np.bincount(term, minlength=len(terms)), pa.int64())], ["term", "n"])
 
 
-def revealing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
+def revealing_terms(documents: DataFrame, found: DataFrame, least: float = GENERALISE_FROM) -> DataFrame:
     """``entity``, ``term`` and ``share``: how much of the entity's information the term reveals.
 
     ``found`` holds the documents' personal data as :func:`sanitisation_spans` stores it. All documents
-    count. Only terms seen near the entity in ``LEAST_CONTEXTS`` different passages are returned.
+    count. Terms with a share of at least ``least`` are returned.
     """
-    near = stored(found.where("text IS NOT NULL").select("text", "spans").mapInArrow(
-        _nearby, "entity bigint, term string, context bigint")
-        .groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("n")), "near-terms")
-    joint = near.groupBy("entity", "term").agg(F.sum("n").alias("joint"), F.count(F.lit(1)).alias("contexts")).where(
-        F.col("contexts") >= LEAST_CONTEXTS)
-    wanted = stored(joint, "joint-terms")
-    totals = (documents.select("text").mapInArrow(_term_counts, "term string, n bigint")
-              .join(wanted.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("n").alias("total")))
-    mentions = found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("mentions"))
     n = float(max(2, found.count()))
-    known = F.log(n / F.least(F.col("mentions"), F.lit(n - 1)))  # information in the entity itself
-    given = F.least(F.lit(1.0), F.col("joint") / F.col("total"))  # chance of the entity, given the term
-    return (wanted.join(totals, "term").join(mentions, "entity")
-            .select("entity", "term", F.greatest(F.lit(0.0), 1 + F.log(given) / known).alias("share")))
+    mentions = stored(found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(
+        F.least(F.count(F.lit(1)), F.lit(n - 1)).alias("mentions")), "mentions")
+    most = mentions.agg(F.max("mentions")).first()[0] or 0.0
+    # A term in more documents than this cannot reveal enough of an entity with so many mentions.
+    limit = lambda mentions: F.pow(mentions + 1, F.lit(least)) * F.pow(F.lit(n), F.lit(1 - least))
+    totals = stored(documents.select("text").mapInArrow(_term_counts, "term string, n bigint")
+                    .groupBy("term").agg(F.sum("n").alias("total")), "term-totals")
+    # However large the corpus, only so many terms can be in a thousandth of its documents.
+    common = totals.where(F.col("total") > F.greatest(limit(F.lit(most)), F.lit(n / 1000))).select("term")
+
+    mentioning = found.where("text IS NOT NULL")
+    entities = (mentioning.groupBy("context").agg(F.count(F.lit(1)).alias("copies"), F.first("entities").alias("entities"))
+                .select("context", "copies", F.explode("entities").alias("entity")).join(mentions, "entity")
+                .groupBy("context", "copies").agg(F.collect_list(F.struct("entity", "mentions")).alias("entities")))
+    terms = (mentioning.select("context", "text").mapInArrow(_context_terms, "context bigint, term string")
+             .where(F.length("term") >= 3).join(F.broadcast(common), "term", "left_anti").distinct())
+    joint = (terms.join(totals, "term").join(entities, "context")
+             .select("term", "total", "copies", F.explode(F.filter(
+                 "entities", lambda e: F.col("total") <= limit(e["mentions"]))).alias("e"))
+             .groupBy("e.entity", "e.mentions", "term", "total")
+             .agg(F.sum("copies").alias("joint"), F.count(F.lit(1)).alias("contexts")))
+    # Chance of the entity, given the term: as seen, drawn towards the entity's overall share.
+    seen, overall = F.col("joint") / F.col("total"), F.col("mentions") / n
+    given = F.least(F.lit(1.0), (seen * F.col("contexts") + overall * PRIOR_CONTEXTS) / (F.col("contexts") + PRIOR_CONTEXTS))
+    known = F.log(n / F.col("mentions"))  # information in the entity itself
+    return joint.select("entity", "term", F.greatest(F.lit(0.0), 1 + F.log(given) / known).alias("share")).where(
+        F.col("share") >= least)
 
 
 def _all_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,12 +205,14 @@ def sanitisation_spans(documents: DataFrame) -> DataFrame:
     spans. Repeated rows get equal results; an empty table gives none. Other columns are ignored.
     """
     found = stored(documents.select("doc_id", "text").mapInArrow(
-        _found, f"doc_id bigint, spans array<{_SPAN}>, entities array<bigint>, text string"), "personal-data")
-    terms = (revealing_terms(documents, found).where(F.col("share") >= GENERALISE_FROM)
+        _found, f"doc_id bigint, spans array<{_SPAN}>, entities array<bigint>, text string, context bigint"),
+        "personal-data")
+    terms = (revealing_terms(documents, found)
              .groupBy("entity").agg(F.collect_list(F.struct("term", "share")).alias("terms")))
-    touched = (found.select(F.col("doc_id").alias("_doc"), F.explode("entities").alias("entity")).join(terms, "entity")
-               .groupBy("_doc").agg(F.flatten(F.collect_list("terms")).alias("terms")))
-    mentioning = found.where("text IS NOT NULL").join(touched, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    touched = (found.select(F.col("doc_id").alias("_doc"), F.col("context").alias("_context"), F.explode("entities").alias("entity"))
+               .join(terms, "entity").groupBy("_doc", "_context").agg(F.flatten(F.collect_list("terms")).alias("terms")))
+    mentioning = found.where("text IS NOT NULL").join(
+        touched, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("context") == F.col("_context")), "left")
     return (found.where("text IS NULL").select("doc_id", "spans").union(
         mentioning.select("doc_id", "text", "spans", "terms").mapInArrow(_all_spans, f"doc_id bigint, spans array<{_SPAN}>")))
 

@@ -119,6 +119,15 @@ def test_revealing_terms_go(spark):
     assert disclosure.sanitisation_spans(documents.limit(0)).count() == 0
 
 
+def test_a_name_beside_an_address_seen_once_goes(spark):
+    # A made-up name and address, far apart in one text.
+    common = "letter from office about meeting paper number today answer " * 3
+    rows = [(k, common) for k in range(80)] + [(80, f"Zebulon {common} z@mail.example")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in disclosure.sanitise(documents).collect()}
+    assert got == dict(rows[:80]) | {80: f"<term> {common} <email>"}
+
+
 def test_preferences(spark):
     # Made-up conversations.
     schema = "conv_id long, turn long, role string, text string"
