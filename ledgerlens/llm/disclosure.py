@@ -4,17 +4,19 @@ Addresses and numbers that identify a person are found by patterns. Masking them
 enough if other words in the text point to the same person, say a name that is hardly ever
 seen without one certain address. How much such a term reveals is measured on the corpus:
 the information it gives about the entity (pointwise mutual information over their joint
-occurrences), as a share of all information the entity carries. Terms that reveal a lot are
-generalised to their kind; terms that reveal nearly all of it are removed.
+occurrences), and what is left to guess once the term is known. A term that gives most of the
+entity's information and leaves at most an even chance is generalised to its kind; one that
+leaves hardly any doubt is removed.
 
 Joint occurrences are counted over whole documents. Copies of one text are a single piece of
-evidence. The fewer there are, the more the estimate is drawn towards what the entity's share
-of all documents gives, so a term seen beside it once is generalised rather than removed.
+evidence. The fewer there are, the more the estimate is drawn towards the entity's share of all
+documents: a name seen once beside an address is generalised, never removed, and an ordinary
+word has to be seen with it in two different texts. The verdict rests on these counts, not on
+how many other documents the corpus has.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import re
 from collections.abc import Iterator
@@ -28,11 +30,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerlens.llm.corpus import read, stored
+from ledgerlens.llm.wordcodes import text_slices
+from ledgerlens.operators.joins import lookup
 
 KINDS = ("email", "ip", "card", "phone")
 GENERALISED, REMOVED = "generalised", "removed"
-GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95  # share of an entity's information that a term reveals
-PRIOR_CONTEXTS = 1.0  # texts' worth of evidence that a term tells nothing about an entity
+LEAST_GAIN = 0.8  # share of an entity's information that a revealing term gives
+GENERALISE_FROM, REMOVE_FROM = 0.5, 0.75  # chance of the entity, once the term is known
+NAME_PRIOR, WORD_PRIOR = 1, 2  # texts' worth of evidence that a name or another term tells nothing
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -41,6 +46,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = regex.compile(r"\p{L}{3,}")
+_NAME = regex.compile(r"(?<!\p{L}|[.!?]\s)\p{Lu}\p{L}{2,}")  # a capital that no end of a sentence explains
 
 _SPAN = "struct<kind: string, start: int, end: int>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -105,97 +111,125 @@ def _spans_of(value: list[dict] | None) -> list[Span]:
 
 
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    """Personal data of each document. ``context`` names its text, which is kept only where there is any."""
+    for batch in (part for whole in batches for part in text_slices(whole)):
         texts = batch.column("text").to_pylist()
         spans = [personal_spans(t) for t in texts]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), _span_list(spans),
              pa.array([sorted({_entity(t, s) for s in own}) for t, own in zip(texts, spans)], pa.list_(pa.int64())),
              pa.array([t if own else None for t, own in zip(texts, spans)], pa.string()),
-             pa.array([xxh64_intdigest(t) - (1 << 63) if own else None for t, own in zip(texts, spans)], pa.int64())],
+             pa.array([_context(t) if own else None for t, own in zip(texts, spans)], pa.int64())],
             ["doc_id", "spans", "entities", "text", "context"])
 
 
-def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Each text's different terms: numbers of texts, numbers of terms, and the terms."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\PL+", " ")
-    words = pc.ascii_split_whitespace(letters)
-    coded = words.flatten().dictionary_encode()
-    size = max(1, len(coded.dictionary))
-    row = np.repeat(np.arange(len(words), dtype=np.int64), pc.list_value_length(words).to_numpy(zero_copy_only=False))
-    pairs = np.unique(row * size + coded.indices.to_numpy(zero_copy_only=False))
-    return pairs // size, pairs % size, coded.dictionary
+def _context(text: str) -> int:
+    """The number that Spark's ``xxhash64`` gives the text."""
+    value = xxh64_intdigest(text, seed=42)
+    return value - (1 << 64) if value >> 63 else value
 
 
 def _context_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        row, term, terms = _distinct_terms(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([batch.column("context").take(pa.array(row)), terms.take(pa.array(term))],
-                                         ["context", "term"])
+    """Each text's different terms, and whether they are written like names there."""
+    for batch in (part for whole in batches for part in text_slices(whole)):
+        contexts, terms, names = [], [], []
+        for context, text in zip(batch.column("context").to_pylist(), batch.column("text").to_pylist()):
+            own = {t.lower() for t in set(_TERM.findall(text))}
+            capitals = {t.lower() for t in _NAME.findall(text)}
+            contexts += [context] * len(own)
+            terms += own
+            names += map(capitals.__contains__, own)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(contexts, pa.int64()), pa.array(terms, pa.string()), pa.array(names, pa.bool_())],
+            ["context", "term", "name"])
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many documents of the batch have each term."""
-    for batch in batches:
-        _, term, terms = _distinct_terms(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([terms, pa.array(np.bincount(term, minlength=len(terms)), pa.int64())], ["term", "n"])
+    """How many documents of a run of rows have each term."""
+    for batch in (part for whole in batches for part in text_slices(whole)):
+        letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(batch.column("text"), "")), r"\PL+", " ")
+        words = pc.ascii_split_whitespace(letters)
+        coded = words.flatten().dictionary_encode()
+        terms = coded.dictionary
+        row = np.repeat(np.arange(len(words), dtype=np.int64), pc.list_value_length(words).to_numpy(zero_copy_only=False))
+        pairs = np.unique(row * max(1, len(terms)) + coded.indices.to_numpy(zero_copy_only=False))
+        counts = np.bincount(pairs % max(1, len(terms)), minlength=len(terms))
+        yield pa.RecordBatch.from_arrays([terms, pa.array(counts, pa.int64())], ["term", "n"])
+
+
+def _mentioning_texts(found: DataFrame) -> DataFrame:
+    """The different texts with personal data, and how many documents have each."""
+    return found.where("text IS NOT NULL").groupBy("context").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("text").alias("text"), F.first("spans").alias("spans"),
+        F.first("entities").alias("entities"))
 
 
-def revealing_terms(documents: DataFrame, found: DataFrame, least: float = GENERALISE_FROM) -> DataFrame:
-    """``entity``, ``term`` and ``share``: how much of the entity's information the term reveals.
+def revealing_terms(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """``context``, ``term`` and ``chance``: terms of each text that give away an entity in it, and how surely.
 
-    ``found`` holds the documents' personal data as :func:`sanitisation_spans` stores it. All documents
-    count. Terms with a share of at least ``least`` are returned.
+    ``texts`` holds the different texts with personal data. All documents count.
     """
-    n = float(max(2, found.count()))
-    mentions = stored(found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(
-        F.least(F.count(F.lit(1)), F.lit(n - 1)).alias("mentions")), "mentions")
-    most = mentions.agg(F.max("mentions")).first()[0] or 0.0
-    # A term in more documents than this cannot reveal enough of an entity with so many mentions.
-    limit = lambda mentions: F.pow(mentions + 1, F.lit(least)) * F.pow(F.lit(n), F.lit(1 - least))
+    n = float(max(2, documents.count()))
     totals = stored(documents.select("text").mapInArrow(_term_counts, "term string, n bigint")
-                    .groupBy("term").agg(F.sum("n").alias("total")), "term-totals")
+                    .where(F.length("term") >= 3).groupBy("term").agg(F.sum("n").alias("total")), "term-totals")
     # However large the corpus, only so many terms can be in a thousandth of its documents.
-    common = totals.where(F.col("total") > F.greatest(limit(F.lit(most)), F.lit(n / 1000))).select("term")
-
-    mentioning = found.where("text IS NOT NULL")
-    entities = (mentioning.groupBy("context").agg(F.count(F.lit(1)).alias("copies"), F.first("entities").alias("entities"))
-                .select("context", "copies", F.explode("entities").alias("entity")).join(mentions, "entity")
-                .groupBy("context", "copies").agg(F.collect_list(F.struct("entity", "mentions")).alias("entities")))
-    terms = (mentioning.select("context", "text").mapInArrow(_context_terms, "context bigint, term string")
-             .where(F.length("term") >= 3).join(F.broadcast(common), "term", "left_anti").distinct())
-    joint = (terms.join(totals, "term").join(entities, "context")
-             .select("term", "total", "copies", F.explode(F.filter(
-                 "entities", lambda e: F.col("total") <= limit(e["mentions"]))).alias("e"))
-             .groupBy("e.entity", "e.mentions", "term", "total")
-             .agg(F.sum("copies").alias("joint"), F.count(F.lit(1)).alias("contexts")))
-    # Chance of the entity, given the term: as seen, drawn towards the entity's overall share.
-    seen, overall = F.col("joint") / F.col("total"), F.col("mentions") / n
-    given = F.least(F.lit(1.0), (seen * F.col("contexts") + overall * PRIOR_CONTEXTS) / (F.col("contexts") + PRIOR_CONTEXTS))
-    known = F.log(n / F.col("mentions"))  # information in the entity itself
-    return joint.select("entity", "term", F.greatest(F.lit(0.0), 1 + F.log(given) / known).alias("share")).where(
-        F.col("share") >= least)
+    frequent = totals.where(F.col("total") > n / 1000).withColumnRenamed("total", "often")
+    mentioned = texts.select("context", "copies", F.explode("entities").alias("entity"))
+    mentions = mentioned.groupBy("entity").agg(F.least(F.sum("copies"), F.lit(n - 1)).alias("mentions"))
+    entities = lookup(mentioned, mentions, "entity", "context")
+
+    # The chance of an entity can reach a half only if half of the term's documents mention it.
+    possible = lambda total: F.col(total) <= F.col("mentions") / GENERALISE_FROM
+    terms = (texts.select("context", "text").mapInArrow(_context_terms, "context bigint, term string, name boolean")
+             .join(F.broadcast(frequent), "term", "left"))
+    pairs = stored(terms.join(entities, "context").where(F.col("often").isNull() | possible("often"))
+                   .join(totals, "term").where(possible("total"))
+                   .select("context", "copies", F.struct("entity", "term").alias("pair"), "name", "mentions", "total"),
+                   "term-pairs")
+
+    contexts = F.count(F.lit(1))
+    prior = F.when(F.max("name"), NAME_PRIOR).otherwise(WORD_PRIOR)
+    overall = F.first("mentions") / n
+    chance = F.least(F.lit(1.0), (F.sum("copies") / F.first("total") * contexts + overall * prior) / (contexts + prior))
+    revealing = (pairs.groupBy("pair").agg(chance.alias("chance"), overall.alias("overall"))
+                 .where((F.col("chance") >= GENERALISE_FROM)
+                        & (1 - F.log("chance") / F.log("overall") >= LEAST_GAIN)).select("pair", "chance"))
+    return (lookup(pairs.select("context", "pair"), revealing, "pair", "context")
+            .groupBy("context", "pair.term").agg(F.max("chance").alias("chance")))
 
 
 def _all_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the spans of each document's revealing terms to its personal data."""
-    for batch in batches:
+    """Add the spans of each text's revealing terms to its personal data."""
+    order = (*KINDS, GENERALISED, REMOVED)
+    for batch in (part for whole in batches for part in text_slices(whole)):
         out = []
         for text, spans, terms in zip(*(batch.column(c).to_pylist() for c in ("text", "spans", "terms"))):
             spans = _spans_of(spans)
-            if terms:
-                share: dict[str, float] = {}
-                for t in terms:
-                    share[t["term"]] = max(t["share"], share.get(t["term"], 0))
-                taken = [(s, e) for _, s, e in spans]
-                for m in _TERM.finditer(text):
-                    own = share.get(m.group().lower())
-                    if own and not any(s < m.end() and m.start() < e for s, e in taken):
-                        spans.append((REMOVED if own >= REMOVE_FROM else GENERALISED, *m.span()))
-                order = (*KINDS, GENERALISED, REMOVED)
-                spans.sort(key=lambda s: (s[1], order.index(s[0])))
-            out.append(spans)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _span_list(out)], ["doc_id", "spans"])
+            chance = {t["term"]: t["chance"] for t in terms or []}
+            taken, at = list(spans), 0
+            for m in _TERM.finditer(text) if chance else ():
+                while at < len(taken) and taken[at][2] <= m.start():
+                    at += 1
+                own = chance.get(m.group().lower())
+                if own and (at == len(taken) or m.end() <= taken[at][1]):
+                    spans.append((REMOVED if own >= REMOVE_FROM else GENERALISED, *m.span()))
+            out.append(sorted(spans, key=lambda s: (s[1], order.index(s[0]))))
+        yield pa.RecordBatch.from_arrays([batch.column("context"), _span_list(out)], ["context", "spans"])
+
+
+def _text_spans(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """``context`` and all ``spans`` of each different text with personal data."""
+    texts = stored(_mentioning_texts(found), "personal-texts")
+    terms = revealing_terms(documents, texts).groupBy("context").agg(
+        F.collect_list(F.struct("term", "chance")).alias("terms"))
+    return texts.join(terms, "context", "left").select("context", "text", "spans", "terms").mapInArrow(
+        _all_spans, f"context bigint, spans array<{_SPAN}>")
+
+
+def _personal_data(documents: DataFrame) -> DataFrame:
+    return stored(documents.select("doc_id", "text").mapInArrow(
+        _found, f"doc_id bigint, spans array<{_SPAN}>, entities array<bigint>, text string, context bigint"),
+        "personal-data")
 
 
 def sanitisation_spans(documents: DataFrame) -> DataFrame:
@@ -204,17 +238,10 @@ def sanitisation_spans(documents: DataFrame) -> DataFrame:
     Revealing terms are looked for in the documents that mention the entity. A null or empty text has no
     spans. Repeated rows get equal results; an empty table gives none. Other columns are ignored.
     """
-    found = stored(documents.select("doc_id", "text").mapInArrow(
-        _found, f"doc_id bigint, spans array<{_SPAN}>, entities array<bigint>, text string, context bigint"),
-        "personal-data")
-    terms = (revealing_terms(documents, found)
-             .groupBy("entity").agg(F.collect_list(F.struct("term", "share")).alias("terms")))
-    touched = (found.select(F.col("doc_id").alias("_doc"), F.col("context").alias("_context"), F.explode("entities").alias("entity"))
-               .join(terms, "entity").groupBy("_doc", "_context").agg(F.flatten(F.collect_list("terms")).alias("terms")))
-    mentioning = found.where("text IS NOT NULL").join(
-        touched, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("context") == F.col("_context")), "left")
-    return (found.where("text IS NULL").select("doc_id", "spans").union(
-        mentioning.select("doc_id", "text", "spans", "terms").mapInArrow(_all_spans, f"doc_id bigint, spans array<{_SPAN}>")))
+    found = _personal_data(documents)
+    touched = lookup(found.where("context IS NOT NULL").select("doc_id", "context"), _text_spans(documents, found),
+                     "context", "doc_id")
+    return found.where("context IS NULL").select("doc_id", "spans").union(touched.select("doc_id", "spans"))
 
 
 def redact(text: str | None, spans: list[Span]) -> str | None:
@@ -236,10 +263,11 @@ def _redacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sanitise(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the sanitised ``text`` of each document. Ids have to be unique."""
-    spans = sanitisation_spans(documents).where(F.size("spans") > 0).select(F.col("doc_id").alias("_doc"), "spans")
-    return (documents.select("doc_id", "text").join(spans, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-            .select("doc_id", "text", "spans").mapInArrow(_redacted, "doc_id bigint, text string"))
+    """``doc_id`` and the sanitised ``text`` of each row of ``documents``, repeated rows and ids included."""
+    spans = _text_spans(documents, _personal_data(documents))
+    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("context"))
+    return lookup(rows, spans, "context", "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+        _redacted, "doc_id bigint, text string")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

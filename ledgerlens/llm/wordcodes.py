@@ -102,7 +102,7 @@ def word_codes(path: str) -> WordCodes:
     return WordCodes(path)
 
 
-def _slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``TEXT_BYTES`` of text each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES
@@ -117,6 +117,6 @@ def encoded(batches: Iterator[pa.RecordBatch], path: str, text: str = "text"
     codes = word_codes(path)
     for batch in batches:
         if batch.num_rows:
-            for rows in _slices(batch, text):
+            for rows in text_slices(batch, text):
                 yield rows, *codes.encode(rows.column(text))
             pa.default_memory_pool().release_unused()
