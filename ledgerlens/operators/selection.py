@@ -3,15 +3,16 @@
 ``ntile(3) OVER (ORDER BY ...)`` needs two facts about a table, the keys of the last row of the first and of the
 second tile. Any row's tile then follows from comparing its key with them, without moving the row.
 
-1. One aggregation counts the rows and draws a uniform sample: rows are dealt to a fixed number of buckets by a
-   hash of their key, and each bucket keeps the row with its smallest hash.
-2. The sample brackets each cut between two keys, a few percent of the rows apart. The next aggregation counts the
-   rows below the bracket exactly and samples those within it, which narrows it again.
-3. Once few rows are left between the brackets' ends, their keys are read and the cuts taken by position.
-
-All orders asked for share these passes. A bracket that misses its cut, which the counts show, is corrected by the
-next pass, so the result is exact whatever the sample. The passes read the input again instead of keeping a copy of
-it: store an input that costs much more to compute than to read.
+1. One aggregation draws a uniform sample: rows are dealt to a fixed number of buckets by a hash, and each bucket
+   keeps the row with its smallest hash.
+2. The sample brackets each cut between two keys, a few percent of the rows apart. If that is still many rows, the
+   next aggregation samples those within the bracket, which narrows it again.
+3. The last aggregation counts all rows and those below each bracket, and takes the key at the cut's position from
+   the few rows within.
+
+All orders asked for share these passes. A bracket that misses its cut, which the counts show, is moved and looked at
+again, so the result is exact whatever the sample. The passes read the input again instead of keeping a copy of it:
+store an input that is small but costly to compute.
 """
 
 from __future__ import annotations
@@ -24,131 +25,168 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.tiling import exact_ntile
 
-SAMPLED = 1 << 14  # rows in a sample
-READ = 50_000  # keys between a bracket's ends that are read at once
-_DEVIATIONS = 4  # standard deviations of a sampled rank that a bracket reaches to each side
+SAMPLED = 1 << 12  # rows in a sample
+READ = 100_000  # rows between a bracket's ends that one task sorts
+ROUNDS = 20  # aggregations after which an order is taken for one that does not tell rows apart
+DEVIATIONS = 4  # standard deviations of a sampled rank that a bracket reaches to each side
 
 
-def ascending(name: str) -> list[Column]:
-    """Order by a column, nulls first."""
-    return [F.col(name)]
+@dataclass(frozen=True)
+class By:
+    """A column to order by, nulls first when ascending and last when descending, unless told otherwise."""
 
+    name: str
+    descending: bool = False
+    nulls_last: bool | None = None
 
-def ascending_nulls_last(name: str) -> list[Column]:
-    """Order by a column, nulls last."""
-    return [F.col(name).isNull(), F.col(name)]
+    def fields(self) -> list[Column]:
+        """Columns that sort ascending, nulls first, as this one should."""
+        value = -F.col(self.name) if self.descending else F.col(self.name)
+        return [F.col(self.name).isNull(), value] if self._last() else [value]
 
+    def after(self, value, otherwise: Column) -> Column:
+        """Whether a row comes after one with ``value``; of two with the same value, ``otherwise`` decides."""
+        column = F.col(self.name)
+        if value is None:
+            later = F.lit(False) if self._last() else column.isNotNull()
+        else:
+            later = F.coalesce(column < value if self.descending else column > value, F.lit(self._last()))
+        return later | (column.eqNullSafe(F.lit(value)) & otherwise)
 
-def descending(name: str) -> list[Column]:
-    """Order by a number from the largest down, nulls last."""
-    return [F.col(name).isNull(), -F.col(name)]
+    def place(self, value) -> tuple:
+        """What Python sorts by in the same way."""
+        return ((value is None) == self._last(), 0 if value is None else -value if self.descending else value)
+
+    def sort_order(self) -> Column:
+        column = F.col(self.name)
+        if self.descending:
+            return column.desc_nulls_last() if self._last() else column.desc_nulls_first()
+        return column.asc_nulls_last() if self._last() else column.asc_nulls_first()
+
+    def _last(self) -> bool:
+        return self.descending if self.nulls_last is None else self.nulls_last
 
 
 @dataclass
 class _Cut:
-    """A key looked for: the one at ``position`` in its order, above ``low`` and not above ``high``."""
+    """The key between tiles ``tile`` and ``tile + 1`` of an order: above ``low``, and not above ``high``."""
 
-    order: str
-    position: int
+    order: list[By]
+    tile: int
     low: tuple | None = None
     high: tuple | None = None
-    expected: float = 0.0  # rows between them
+    expected: float = math.inf  # rows between them
     key: tuple | None = None
+    unclear: bool = False  # equal keys lie on both sides
 
-
-def _rank(key: tuple) -> tuple:
-    return tuple((x is not None, x) for x in key)
-
-
-def _bracket(cut: _Cut, sample: list[tuple], below: int, rows: int) -> None:
-    """Narrow ``cut`` with a sample of the ``rows`` in its bracket, of which ``below`` rows lie under it."""
-    if cut.position <= below:
-        cut.low, cut.high = None, cut.low
-    elif cut.position > below + rows:
-        cut.low, cut.high = cut.high, None
-    else:
-        keys, share = sorted(sample, key=_rank), (cut.position - below) / rows
-        reach = _DEVIATIONS * math.sqrt(len(keys) * share * (1 - share)) + 2
-        first, last = math.floor(share * len(keys) - reach), math.ceil(share * len(keys) + reach)
-        cut.low = keys[first] if first >= 0 else cut.low
-        cut.high = keys[last] if last < len(keys) else cut.high
-        cut.expected = rows * min(1.0, 2 * (reach + 1) / len(keys))
-        return
-    cut.expected = math.inf  # a miss: nothing is known about the rows on this side
-
-
-def _key_columns(orders: dict[str, list[Column]]) -> dict[str, list[str]]:
-    return {name: [f"{name}_{k}" for k in range(len(order))] for name, order in orders.items()}
-
-
-def cut_keys(df: DataFrame, k: int, orders: dict[str, list[Column]]) -> dict[str, list[tuple]]:
-    """For each order, the keys of the last rows of its first k - 1 tiles.
-
-    Nothing is returned for an order in which equal keys lie on both sides of a cut.
-    """
-    names = _key_columns(orders)
-    rows = df.select(*(c.alias(n) for order in orders for c, n in zip(orders[order], names[order])))
-    types = {f.name: f.dataType for f in rows.schema}
-    every = list(types)
-    hashed = F.xxhash64(*every)
-    bucket = hashed.bitwiseAND(F.lit(SAMPLED - 1)).alias("_bucket")
-    drawn = rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"), *(F.min_by(c, hashed).alias(c) for c in every)).collect()
-    n = sum(r["_n"] for r in drawn)
-    if not n:
-        return {name: [] for name in orders}
-    cuts = [_Cut(name, t * (n // k) + min(t, n % k)) for name in orders for t in range(1, k)]
-    for cut in cuts:
-        _bracket(cut, [tuple(r[c] for c in names[cut.order]) for r in drawn], 0, n)
-
-    def above(order: str, key: tuple | None) -> Column:
+    def above(self, key: tuple | None) -> Column:
+        """Whether a row's key is greater than ``key``; every key is greater than None."""
         if key is None:
             return F.lit(True)
-        return F.struct(*names[order]) > F.struct(*(F.lit(v).cast(types[c]).alias(c) for c, v in zip(names[order], key)))
-
-    while any(cut.expected > READ for cut in cuts):
-        wanted = []
-        for at, cut in enumerate(cuts):
-            inside = above(cut.order, cut.low) & (~above(cut.order, cut.high) if cut.high else F.lit(True))
-            wanted += [F.count_if(~above(cut.order, cut.low)).alias(f"below{at}"), F.count_if(inside).alias(f"in{at}"),
-                       *(F.min_by(c, F.when(inside, hashed)).alias(f"{c}_{at}") for c in names[cut.order])]
-        drawn = rows.groupBy(bucket).agg(*wanted).collect()
-        for at, cut in enumerate(cuts):
-            sample = [tuple(r[f"{c}_{at}"] for c in names[cut.order]) for r in drawn if r[f"in{at}"]]
-            _bracket(cut, sample, *(sum(r[f"{part}{at}"] for r in drawn) for part in ("below", "in")))
-
-    wanted = []
+        result = F.lit(False)
+        for by, value in zip(reversed(self.order), reversed(key)):
+            result = by.after(value, result)
+        return result
+
+    def zone(self) -> Column:
+        """0 below the bracket, 1 inside and 2 above it."""
+        over = F.lit(0) if self.high is None else self.above(self.high).cast("int")
+        return self.above(self.low).cast("int") + over
+
+    def position(self, n: int, k: int) -> int:
+        return self.tile * (n // k) + min(self.tile, n % k)
+
+    def narrow(self, sample: list[tuple], place: int, rows: int) -> None:
+        """Bring the ends together around the ``place``-th of ``rows`` rows inside, of which ``sample`` is a sample."""
+        if place <= 0:
+            self.low, self.high, self.expected = None, self.low, math.inf
+        elif place > rows:
+            self.low, self.high, self.expected = self.high, None, math.inf
+        else:
+            keys = sorted(sample, key=lambda key: [by.place(v) for by, v in zip(self.order, key)])
+            share = place / rows
+            reach = DEVIATIONS * math.sqrt(len(keys) * share * (1 - share)) + 2
+            first, last = math.floor(share * len(keys) - reach), math.ceil(share * len(keys) + reach)
+            ends = self.low, self.high
+            self.high = keys[last] if last < len(keys) else self.high
+            # Equal keys stay inside together.
+            self.low = next((key for key in reversed(keys[:max(0, first + 1)]) if key != self.high), self.low)
+            self.expected = rows * min(1.0, 2 * (reach + 1) / len(keys))
+            if ends == (self.low, self.high) and rows > READ:
+                self.unclear = True
+
+
+def _zone_counts(cuts: list[_Cut]) -> list[Column]:
+    return [F.count_if(F.col(f"_zone{at}") == zone).alias(f"{name}{at}")
+            for at in range(len(cuts)) for zone, name in enumerate(("below", "in"))]
+
+
+def _narrow(rows: DataFrame, cuts: list[_Cut], k: int) -> int:
+    """Sample the rows inside each cut's bracket, narrow it, and return the number of all rows."""
+    hashed = F.xxhash64(*rows.columns)
+    zoned = rows.select("*", hashed.alias("_hash"), *(cut.zone().alias(f"_zone{at}") for at, cut in enumerate(cuts)))
+    wanted = [F.count(F.lit(1)).alias("_rows"), *_zone_counts(cuts)]
+    # Cuts whose brackets are still open on both sides share one sample.
+    samples = {at: at if cut.low or cut.high else "" for at, cut in enumerate(cuts)}
+    for sample in set(samples.values()):
+        within = F.col("_hash") if sample == "" else F.when(F.col(f"_zone{sample}") == 1, F.col("_hash"))
+        wanted += [F.min_by(c, within).alias(f"key{sample}_{c}") for c in (
+            rows.columns if sample == "" else [by.name for by in cuts[sample].order])]
+    drawn = zoned.groupBy(F.col("_hash").bitwiseAND(F.lit(SAMPLED - 1)).alias("_bucket")).agg(*wanted).collect()
+    n = sum(r["_rows"] for r in drawn)
+    for at, cut in enumerate(cuts if n else ()):
+        below, inside = (sum(r[f"{part}{at}"] for r in drawn) for part in ("below", "in"))
+        sample = [tuple(r[f"key{samples[at]}_{by.name}"] for by in cut.order) for r in drawn if r[f"in{at}"]]
+        cut.narrow(sample, cut.position(n, k) - below, inside)
+    return n
+
+
+def _take(rows: DataFrame, cuts: list[_Cut], k: int) -> None:
+    """Read the keys at the cuts from inside their brackets."""
+    zoned = rows.select("*", *(cut.zone().alias(f"_zone{at}") for at, cut in enumerate(cuts)))
+    wanted = [F.count(F.lit(1)).alias("_rows"), *_zone_counts(cuts)]
     for at, cut in enumerate(cuts):
-        inside = above(cut.order, cut.low) & (~above(cut.order, cut.high) if cut.high else F.lit(True))
-        wanted += [F.count_if(~above(cut.order, cut.low)).alias(f"below{at}"),
-                   F.collect_list(F.when(inside, F.struct(*names[cut.order]))).alias(f"in{at}")]
-    found = rows.agg(*wanted).first()
-    out: dict[str, list[tuple]] = {name: [] for name in orders}
+        fields = [c.alias(f"k{i}") for i, c in enumerate(c for by in cut.order for c in by.fields())]
+        values = [F.col(by.name).alias(f"v{i}") for i, by in enumerate(cut.order)]
+        wanted.append(F.sort_array(F.collect_list(F.when(F.col(f"_zone{at}") == 1, F.struct(*fields, *values)))).alias(f"keys{at}"))
+    position = lambda cut: F.lit(cut.tile) * F.floor(F.col("_rows") / k) + F.least(F.lit(cut.tile), F.col("_rows") % k)
+    place = lambda at, cut: (position(cut) - F.col(f"below{at}")).cast("int")
+    found = zoned.agg(*wanted).select("_rows", *(c for at, cut in enumerate(cuts) for c in (
+        f"below{at}", f"in{at}", F.when(place(at, cut) > 0, F.get(f"keys{at}", place(at, cut) - 1)).alias(f"key{at}"),
+        F.when(place(at, cut) > 0, F.get(f"keys{at}", place(at, cut))).alias(f"next{at}")))).first()
     for at, cut in enumerate(cuts):
-        keys, place = sorted(map(tuple, found[f"in{at}"]), key=_rank), cut.position - found[f"below{at}"] - 1
-        if not 0 <= place < len(keys) or keys[place] in keys[place + 1:place + 2]:
-            out.pop(cut.order, None)
-        elif cut.order in out:
-            out[cut.order].append(keys[place])
-    return out
+        key = found[f"key{at}"]
+        if key is None:
+            cut.narrow([], cut.position(found["_rows"], k) - found[f"below{at}"], found[f"in{at}"])
+        else:
+            cut.key = tuple(key[f"v{i}"] for i in range(len(cut.order)))
+            cut.unclear = key == found[f"next{at}"]
 
 
-def with_tiles(df: DataFrame, k: int, orders: dict[str, list[Column]]) -> DataFrame:
+def with_tiles(df: DataFrame, k: int, orders: dict[str, list[By]], like: DataFrame | None = None) -> DataFrame:
     """Add a column per entry of ``orders``: the row's tile (1..k) under ``NTILE(k) OVER (ORDER BY ...)``.
 
-    An order is a list of columns, made by :func:`ascending`, :func:`descending` and the like, that should
-    tell all rows apart. Where equal keys lie on both sides of a cut, or a bracket missed one at the very end, the
-    rows are numbered by sorting instead.
+    The columns to order by are numbers, and together should tell all rows apart. Where equal keys lie on both sides
+    of a cut, the rows are numbered by sorting instead. ``like`` may give rows that are about as many and distributed
+    about alike, but cheaper to compute; the first sample is taken from them.
     """
-    cuts, names = cut_keys(df, k, orders), _key_columns(orders)
-    types = {f"{name}_{at}": f.dataType for name, order in orders.items() for at, f in enumerate(df.select(*order).schema)}
-    tiles = {}
-    for name in cuts:
-        key = F.struct(*(c.alias(n) for c, n in zip(orders[name], names[name])))
-        tile = F.lit(1)
-        for cut in cuts[name]:
-            tile = tile + (key > F.struct(*(F.lit(v).cast(types[n]).alias(n) for n, v in zip(names[name], cut)))).cast("int")
-        tiles[name] = tile
-    out = df.withColumns(tiles) if tiles else df
-    for name in orders.keys() - cuts.keys():
-        out = exact_ntile(out, k, [c.asc_nulls_first() for c in orders[name]], name)
+    names = list(dict.fromkeys(by.name for order in orders.values() for by in order))
+    rows = df.select(*names)
+    cuts = {name: [_Cut(order, tile) for tile in range(1, k)] for name, order in orders.items()}
+    left = [cut for own in cuts.values() for cut in own]
+    _narrow(rows if like is None else like.select(*names), left, k)
+    for _ in range(ROUNDS):
+        left = [cut for cut in left if cut.key is None and not cut.unclear]
+        if left and all(cut.expected <= READ for cut in left):
+            _take(rows, left, k)
+        elif not left or not _narrow(rows, left, k):
+            break
+    else:
+        for cut in left:
+            cut.unclear = cut.key is None
+    tiles = {name: sum(((cut.above(cut.key)).cast("int") for cut in own if cut.key), F.lit(1)) for name, own in cuts.items()
+             if not any(cut.unclear for cut in own)}
+    out = df.withColumns(tiles)
+    for name in orders.keys() - tiles.keys():
+        out = exact_ntile(out, k, [by.sort_order() for by in orders[name]], name)
     return out

@@ -83,14 +83,6 @@ def exact_ntile(df: DataFrame, k: int, order: list[Column], name: str,
     return pos.withColumn(name, tile_of("_pos", "_n", k)).drop("_pos", "_n")
 
 
-def exact_ntiles(df: DataFrame, k: int, orders: dict[str, list[Column]],
-                 buckets: int | None = None) -> DataFrame:
-    """Several independent tile columns, one per entry of ``orders``."""
-    for name, order in orders.items():
-        df = exact_ntile(df, k, order, name, buckets=buckets)
-    return df
-
-
 def exact_ntile_within(df: DataFrame, group: str, k: int, order: list[Column], name: str,
                        buckets: int | None = None) -> DataFrame:
     """Add column ``name``: each row's tile under ``NTILE(k) OVER (PARTITION BY group ORDER BY order)``.

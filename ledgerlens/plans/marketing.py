@@ -3,8 +3,8 @@
 Every flag is read off descending thirds taken over all accounts of the
 register (accounts that never posted included, NULL measures last, ties by
 ``account_id``). The per-account measures are hash aggregations with a
-map-side step; the thirds are exact ``NTILE(3)`` numbers computed in parallel
-by :mod:`ledgerlens.operators.tiling`.
+map-side step; the thirds are exact ``NTILE(3)`` numbers by
+:mod:`ledgerlens.operators.selection`.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.codes import OUTFLOW_TYPES
 from ledgerlens.functions.shape import conform
 from ledgerlens.operators.ledger import shared_ledger
-from ledgerlens.operators.tiling import exact_ntiles
+from ledgerlens.operators.selection import By, with_tiles
 from ledgerlens.plans.risk import _labelled, reduce_severity, risk_factors
 from ledgerlens.plans.sql import with_ledger
 from ledgerlens.plans.trends import lifetime_value
+from ledgerlens.sources.storage import reliable_checkpoint
 from ledgerlens.sources.tables import BankTables
 
 MARKETING_COLUMNS = ("account_id BIGINT, high_value BOOLEAN, low_risk_borrower BOOLEAN, "
@@ -49,19 +50,18 @@ def account_measures(account: DataFrame, ledger: DataFrame) -> DataFrame:
             .withColumn("outflow_count", F.coalesce("outflow_count", F.lit(0))))
 
 
-def marketing_flags(account: DataFrame, ledger: DataFrame, loan: DataFrame,
-                    buckets: int | None = None) -> DataFrame:
+def marketing_flags(account: DataFrame, ledger: DataFrame, loan: DataFrame) -> DataFrame:
     """The four flags per account of the register."""
     def desc(c: str) -> list:
-        return [F.col(c).desc_nulls_last(), F.col("account_id").asc()]
+        return [By(c, descending=True), By("account_id")]
 
-    tiled = exact_ntiles(account_measures(account, ledger), 3, {
+    tiled = with_tiles(reliable_checkpoint(account_measures(account, ledger)), 3, {
         "value_tile": desc("value"),
         "frequency_tile": desc("frequency"),
         "outflow_count_tile": desc("outflow_count"),
         "outflow_mean_tile": desc("outflow_mean"),
-    }, buckets=buckets)
-    low_risk = (reduce_severity(_labelled(risk_factors(account, ledger, loan, buckets)))
+    })
+    low_risk = (reduce_severity(_labelled(risk_factors(account, ledger, loan)))
                 .filter(F.col("overall_risk") == "Low Risk")
                 .select("account_id"))
     borrowers = loan.select("account_id").filter(F.col("account_id").isNotNull()).distinct()

@@ -19,7 +19,7 @@ from ledgerlens.functions.codes import (RISK_SEVERITY, payment_risk_level, risk_
 from ledgerlens.functions.shape import conform
 from ledgerlens.operators.joins import keep_unmatched, lookup, without_rows
 from ledgerlens.operators.ledger import current_ledger
-from ledgerlens.operators.tiling import exact_ntiles
+from ledgerlens.operators.selection import By, with_tiles
 from ledgerlens.plans.profile import monthly_inflow
 from ledgerlens.plans.sql import with_ledger
 from ledgerlens.sources.storage import publish_view
@@ -43,22 +43,23 @@ def loan_rows(account: DataFrame, ledger: DataFrame, loan: DataFrame) -> DataFra
         without_rows(accounts, postings, "account_id"), allowMissingColumns=True)
 
 
-def risk_factors(account: DataFrame, ledger: DataFrame, loan: DataFrame,
-                 buckets: int | None = None) -> DataFrame:
-    """Rows of :func:`loan_rows` with descending thirds and the payment level."""
-    ties = [F.col("account_id").asc_nulls_last(), F.col("trans_id").asc_nulls_last(),
-            F.col("loan_id").asc_nulls_last()]
-    tiled = exact_ntiles(loan_rows(account, ledger, loan), 3, {
-        "loan_weight": [F.col("amount").desc_nulls_last()] + ties,
-        "balance_weight": [F.col("balance").desc_nulls_last()] + ties,
-    }, buckets=buckets)
+def risk_factors(account: DataFrame, ledger: DataFrame, loan: DataFrame, feed: DataFrame | None = None) -> DataFrame:
+    """Rows of :func:`loan_rows` with descending thirds and the payment level.
+
+    The first guess at the cuts may come from the raw ``feed``.
+    """
+    ties = [By(name, nulls_last=True) for name in ("account_id", "trans_id", "loan_id")]
+    tiled = with_tiles(loan_rows(account, ledger, loan), 3, {
+        "loan_weight": [By("amount", descending=True), *ties],
+        "balance_weight": [By("balance", descending=True), *ties],
+    }, like=None if feed is None else loan_rows(account, feed, loan))
     return tiled.withColumn("payment_risk_level", payment_risk_level("status"))
 
 
 def loan_risk_factors(spark: SparkSession, base: str) -> DataFrame:
     """Per account-posting-loan row: descending thirds of loan size and balance, payment level."""
     t = BankTables(spark, base)
-    df = risk_factors(t.account, current_ledger(t.trans), t.loan)
+    df = risk_factors(t.account, current_ledger(t.trans), t.loan, t.trans)
     return conform(df, "account_id BIGINT, trans_id BIGINT, loan_id BIGINT, amount DECIMAL(18,2), "
                        "loan_weight INT, balance_weight INT, payment_risk_level STRING")
 
@@ -103,29 +104,25 @@ def reduce_severity(labelled: DataFrame) -> DataFrame:
 def loan_risk_profile(spark: SparkSession, base: str) -> DataFrame:
     """Every account's loan risk from the matrix, reduced alphabetically; published as a view."""
     t = BankTables(spark, base)
-    df = reduce_alphabetical(_labelled(risk_factors(t.account, current_ledger(t.trans), t.loan)))
+    df = reduce_alphabetical(_labelled(risk_factors(t.account, current_ledger(t.trans), t.loan, t.trans)))
     return publish_view(conform(df, RISK_COLUMNS), "loan_risk_profile")
 
 
 def loan_risk_by_severity(spark: SparkSession, base: str) -> DataFrame:
     """Every account's loan risk from the matrix, reduced to the most severe label."""
     t = BankTables(spark, base)
-    df = reduce_severity(_labelled(risk_factors(t.account, current_ledger(t.trans), t.loan)))
+    df = reduce_severity(_labelled(risk_factors(t.account, current_ledger(t.trans), t.loan, t.trans)))
     return conform(df, RISK_COLUMNS)
 
 
-def corrected_risk_rows(account: DataFrame, ledger: DataFrame, loan: DataFrame,
-                        buckets: int | None = None) -> DataFrame:
+def corrected_risk_rows(account: DataFrame, ledger: DataFrame, loan: DataFrame) -> DataFrame:
     """Borrowers' rows with ascending thirds: big loans and low balances score worst."""
     loans = (loan.join(account.select("account_id"), "account_id")
              .select("account_id", "loan_id", "amount", "status"))
     postings = ledger.select("account_id", "trans_id", "balance")
     rows = keep_unmatched(loans, postings, "account_id", spread_by="trans_id")
-    ties = [F.col("account_id").asc(), F.col("loan_id").asc(), F.col("trans_id").asc()]
-    tiled = exact_ntiles(rows, 3, {
-        "loan_weight": [F.col("amount").asc()] + ties,
-        "balance_weight": [F.col("balance").asc_nulls_first()] + ties,
-    }, buckets=buckets)
+    ties = [By("account_id"), By("loan_id"), By("trans_id")]
+    tiled = with_tiles(rows, 3, {"loan_weight": [By("amount"), *ties], "balance_weight": [By("balance"), *ties]})
     return _labelled(tiled.withColumn("payment_risk_level", payment_risk_level("status")))
 
 

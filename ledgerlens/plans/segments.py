@@ -1,8 +1,8 @@
 """Balance tiers, churn flags and value segments built on equal-count thirds.
 
 Every third here is an exact ``NTILE(3)`` over the whole ledger or over all
-accounts, computed in parallel by :mod:`ledgerlens.operators.tiling` instead
-of in the single task a global window would use.
+accounts. :mod:`ledgerlens.operators.selection` finds the keys at the two cuts,
+so no row is moved to be ranked.
 
 The published segment labels keep their historical meaning, which runs
 against everyday reading: thirds are taken in descending order, so tile 1
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.demographics import as_date, month_text
 from ledgerlens.functions.shape import conform
 from ledgerlens.operators.ledger import current_ledger
-from ledgerlens.operators.tiling import exact_ntile, exact_ntiles
+from ledgerlens.operators.selection import By, with_tiles
 from ledgerlens.plans.sql import with_ledger
-from ledgerlens.sources.storage import publish_view
+from ledgerlens.sources.storage import publish_view, reliable_checkpoint
 from ledgerlens.sources.tables import BankTables
 
 AS_OF = "2025-06-30"
@@ -31,15 +31,15 @@ CHURN_COLUMNS = ("account_id BIGINT, low_balance_months BIGINT, total_months BIG
                  "churn_risk_flag STRING")
 
 
-def balance_tiers(ledger: DataFrame, buckets: int | None = None) -> DataFrame:
+def balance_tiers(ledger: DataFrame, feed: DataFrame | None = None) -> DataFrame:
     """Ledger rows with ``balance_tile`` (1..3) and ``balance_category``.
 
     Thirds of all rows (NULL accounts included) by ascending balance, NULL
-    first, ties broken by ``trans_id``.
+    first, ties broken by ``trans_id``. The first guess at the cuts may come from
+    the raw ``feed``, which takes no shuffle to read.
     """
     rows = ledger.select("trans_id", "account_id", "balance", "date")
-    tiled = exact_ntile(rows, 3, [F.col("balance").asc_nulls_first(), F.col("trans_id").asc()],
-                        "balance_tile", buckets=buckets)
+    tiled = with_tiles(rows, 3, {"balance_tile": [By("balance"), By("trans_id")]}, like=feed)
     label = F.when(F.col("balance_tile") == 1, TIER_LABELS[0]) \
         .when(F.col("balance_tile") == 2, TIER_LABELS[1]) \
         .when(F.col("balance_tile") == 3, TIER_LABELS[2])
@@ -48,7 +48,8 @@ def balance_tiers(ledger: DataFrame, buckets: int | None = None) -> DataFrame:
 
 def customer_financial_behavior(spark: SparkSession, base: str) -> DataFrame:
     """Every posting placed in a low, moderate or high balance third; published as a view."""
-    tiers = balance_tiers(current_ledger(BankTables(spark, base).trans))
+    trans = BankTables(spark, base).trans
+    tiers = balance_tiers(current_ledger(trans), trans)
     return publish_view(conform(tiers, "trans_id BIGINT, account_id BIGINT, "
                                        "balance DECIMAL(18,2), date DATE, balance_category STRING"),
                         "customer_financial_behavior")
@@ -80,32 +81,38 @@ def churn_by_months(tiers: DataFrame, threshold: int = 3) -> DataFrame:
 
 def low_balance_churn(spark: SparkSession, base: str, threshold: int = 3) -> DataFrame:
     """Accounts with ``threshold`` or more postings in the lowest balance third are At Risk."""
-    tiers = balance_tiers(current_ledger(BankTables(spark, base).trans))
+    trans = BankTables(spark, base).trans
+    tiers = balance_tiers(current_ledger(trans), trans)
     return conform(churn_by_rows(tiers, threshold), CHURN_COLUMNS)
 
 
 def monthly_low_balance_churn(spark: SparkSession, base: str, threshold: int = 3) -> DataFrame:
     """Churn flag counting calendar months in the lowest balance third."""
-    tiers = balance_tiers(current_ledger(BankTables(spark, base).trans))
+    trans = BankTables(spark, base).trans
+    tiers = balance_tiers(current_ledger(trans), trans)
     return conform(churn_by_months(tiers, threshold), CHURN_COLUMNS)
 
 
 def recent_low_balance_churn(spark: SparkSession, base: str, as_of=AS_OF, months: int = 6,
                              threshold: int = 3) -> DataFrame:
     """Churn flag over postings of the last ``months`` months; tiers from all history."""
-    tiers = balance_tiers(current_ledger(BankTables(spark, base).trans))
+    trans = BankTables(spark, base).trans
+    tiers = balance_tiers(current_ledger(trans), trans)
     recent = tiers.filter(F.col("date") >= F.add_months(as_date(as_of), -months))
     return conform(churn_by_rows(recent, threshold), CHURN_COLUMNS)
 
 
 def account_activity(ledger: DataFrame) -> DataFrame:
-    """Per account in the ledger: posting count ``n`` and highest balance."""
-    return (ledger.filter(F.col("account_id").isNotNull())
+    """Per account in the ledger: posting count ``n`` and highest balance.
+
+    The result is stored: thirds read it several times, and it is far smaller than the ledger.
+    """
+    return reliable_checkpoint(ledger.filter(F.col("account_id").isNotNull())
             .groupBy("account_id")
             .agg(F.count(F.lit(1)).alias("n"), F.max("balance").alias("latest_balance")))
 
 
-def account_thirds(ledger: DataFrame, buckets: int | None = None) -> DataFrame:
+def account_thirds(ledger: DataFrame) -> DataFrame:
     """Descending frequency and balance thirds of accounts, as published.
 
     ``total_transactions`` is the squared posting count: the published view
@@ -114,10 +121,10 @@ def account_thirds(ledger: DataFrame, buckets: int | None = None) -> DataFrame:
     billion postings the square has no place in a long and is NULL.
     """
     acc = account_activity(ledger).withColumn("total_transactions", F.try_multiply(F.col("n"), F.col("n")))
-    return exact_ntiles(acc, 3, {
-        "transaction_category": [F.col("n").desc(), F.col("account_id").asc()],
-        "balance_category": [F.col("latest_balance").desc_nulls_last(), F.col("account_id").asc()],
-    }, buckets=buckets)
+    return with_tiles(acc, 3, {
+        "transaction_category": [By("n", descending=True), By("account_id")],
+        "balance_category": [By("latest_balance", descending=True), By("account_id")],
+    })
 
 
 def account_ranks(spark: SparkSession, base: str) -> DataFrame:
@@ -140,9 +147,9 @@ def published_segment(freq: str = "transaction_category", bal: str = "balance_ca
             .when((f == 1) | (b == 1), "Low-Engagement"))
 
 
-def segments(ledger: DataFrame, buckets: int | None = None) -> DataFrame:
+def segments(ledger: DataFrame) -> DataFrame:
     """Accounts with their descending thirds and the published segment label."""
-    return account_thirds(ledger, buckets).withColumn("customer_segment", published_segment())
+    return account_thirds(ledger).withColumn("customer_segment", published_segment())
 
 
 def customer_segmentation(spark: SparkSession, base: str) -> DataFrame:
@@ -163,13 +170,13 @@ def corrected_segment(freq: str = "frequency_tile", bal: str = "balance_tile") -
             .otherwise("Regular"))
 
 
-def corrected_segments(ledger: DataFrame, buckets: int | None = None) -> DataFrame:
+def corrected_segments(ledger: DataFrame) -> DataFrame:
     """Ascending thirds of plain counts and balances, with every cell labelled."""
     acc = account_activity(ledger).withColumnRenamed("n", "total_transactions")
-    tiled = exact_ntiles(acc, 3, {
-        "frequency_tile": [F.col("total_transactions").asc(), F.col("account_id").asc()],
-        "balance_tile": [F.col("latest_balance").asc_nulls_first(), F.col("account_id").asc()],
-    }, buckets=buckets)
+    tiled = with_tiles(acc, 3, {
+        "frequency_tile": [By("total_transactions"), By("account_id")],
+        "balance_tile": [By("latest_balance"), By("account_id")],
+    })
     return tiled.withColumn("customer_segment", corrected_segment())
 
 
