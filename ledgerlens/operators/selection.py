@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ ROUNDS = 20  # aggregations after which an order is taken for one that does not
 DEVIATIONS = 4  # standard deviations of a sampled rank that a bracket reaches to each side
 
 
+def _literal(value) -> str:
+    if value is None:
+        return "NULL"
+    return f"{value:f}BD" if isinstance(value, Decimal) else f"{value!r}D" if isinstance(value, float) else f"{value}L"
+
+
 @dataclass(frozen=True)
 class By:
     """A column to order by, nulls first when ascending and last when descending, unless told otherwise."""
@@ -39,19 +46,19 @@ class By:
     descending: bool = False
     nulls_last: bool | None = None
 
-    def fields(self) -> list[Column]:
-        """Columns that sort ascending, nulls first, as this one should."""
-        value = -F.col(self.name) if self.descending else F.col(self.name)
-        return [F.col(self.name).isNull(), value] if self._last() else [value]
+    def fields(self) -> list[str]:
+        """SQL for columns that sort ascending, nulls first, as this one should."""
+        value = f"-`{self.name}`" if self.descending else f"`{self.name}`"
+        return [f"`{self.name}` IS NULL", value] if self._last() else [value]
 
-    def after(self, value, otherwise: Column) -> Column:
-        """Whether a row comes after one with ``value``; of two with the same value, ``otherwise`` decides."""
-        column = F.col(self.name)
+    def after(self, value, otherwise: str) -> str:
+        """SQL for whether a row comes after one with ``value``; of two with the same value, ``otherwise`` decides."""
+        column, given = f"`{self.name}`", _literal(value)
         if value is None:
-            later = F.lit(False) if self._last() else column.isNotNull()
+            later = "false" if self._last() else f"{column} IS NOT NULL"
         else:
-            later = F.coalesce(column < value if self.descending else column > value, F.lit(self._last()))
-        return later | (column.eqNullSafe(F.lit(value)) & otherwise)
+            later = f"coalesce({column} {'<' if self.descending else '>'} {given}, {self._last()})"
+        return f"({later} OR ({column} <=> {given} AND {otherwise}))"
 
     def place(self, value) -> tuple:
         """What Python sorts by in the same way."""
@@ -79,19 +86,19 @@ class _Cut:
     key: tuple | None = None
     unclear: bool = False  # equal keys lie on both sides
 
-    def above(self, key: tuple | None) -> Column:
-        """Whether a row's key is greater than ``key``; every key is greater than None."""
+    def above(self, key: tuple | None) -> str:
+        """SQL for whether a row's key is greater than ``key``; every key is greater than None."""
         if key is None:
-            return F.lit(True)
-        result = F.lit(False)
+            return "true"
+        result = "false"
         for by, value in zip(reversed(self.order), reversed(key)):
             result = by.after(value, result)
         return result
 
-    def zone(self) -> Column:
-        """0 below the bracket, 1 inside and 2 above it."""
-        over = F.lit(0) if self.high is None else self.above(self.high).cast("int")
-        return self.above(self.low).cast("int") + over
+    def zone(self) -> str:
+        """SQL for where a row lies: 0 below the bracket, 1 inside and 2 above it."""
+        over = "false" if self.high is None else self.above(self.high)
+        return f"CASE WHEN {over} THEN 2 WHEN {self.above(self.low)} THEN 1 ELSE 0 END"
 
     def position(self, n: int, k: int) -> int:
         return self.tile * (n // k) + min(self.tile, n % k)
@@ -117,14 +124,14 @@ class _Cut:
 
 
 def _zone_counts(cuts: list[_Cut]) -> list[Column]:
-    return [F.count_if(F.col(f"_zone{at}") == zone).alias(f"{name}{at}")
+    return [F.expr(f"count_if(_zone{at} = {zone}) AS {name}{at}")
             for at in range(len(cuts)) for zone, name in enumerate(("below", "in"))]
 
 
 def _narrow(rows: DataFrame, cuts: list[_Cut], k: int) -> int:
     """Sample the rows inside each cut's bracket, narrow it, and return the number of all rows."""
     hashed = F.xxhash64(*rows.columns)
-    zoned = rows.select("*", hashed.alias("_hash"), *(cut.zone().alias(f"_zone{at}") for at, cut in enumerate(cuts)))
+    zoned = rows.select("*", hashed.alias("_hash"), *(F.expr(cut.zone()).alias(f"_zone{at}") for at, cut in enumerate(cuts)))
     wanted = [F.count(F.lit(1)).alias("_rows"), *_zone_counts(cuts)]
     # Cuts whose brackets are still open on both sides share one sample.
     samples = {at: at if cut.low or cut.high else "" for at, cut in enumerate(cuts)}
@@ -143,23 +150,22 @@ def _narrow(rows: DataFrame, cuts: list[_Cut], k: int) -> int:
 
 def _take(rows: DataFrame, cuts: list[_Cut], k: int) -> None:
     """Read the keys at the cuts from inside their brackets."""
-    zoned = rows.select("*", *(cut.zone().alias(f"_zone{at}") for at, cut in enumerate(cuts)))
+    zoned = rows.select("*", *(F.expr(cut.zone()).alias(f"_zone{at}") for at, cut in enumerate(cuts)))
     wanted = [F.count(F.lit(1)).alias("_rows"), *_zone_counts(cuts)]
+    places = []
     for at, cut in enumerate(cuts):
-        fields = [c.alias(f"k{i}") for i, c in enumerate(c for by in cut.order for c in by.fields())]
-        values = [F.col(by.name).alias(f"v{i}") for i, by in enumerate(cut.order)]
-        wanted.append(F.sort_array(F.collect_list(F.when(F.col(f"_zone{at}") == 1, F.struct(*fields, *values)))).alias(f"keys{at}"))
-    position = lambda cut: F.lit(cut.tile) * F.floor(F.col("_rows") / k) + F.least(F.lit(cut.tile), F.col("_rows") % k)
-    place = lambda at, cut: (position(cut) - F.col(f"below{at}")).cast("int")
-    found = zoned.agg(*wanted).select("_rows", *(c for at, cut in enumerate(cuts) for c in (
-        f"below{at}", f"in{at}", F.when(place(at, cut) > 0, F.get(f"keys{at}", place(at, cut) - 1)).alias(f"key{at}"),
-        F.when(place(at, cut) > 0, F.get(f"keys{at}", place(at, cut))).alias(f"next{at}")))).first()
+        key = ", ".join([field for by in cut.order for field in by.fields()] + [f"`{by.name}`" for by in cut.order])
+        wanted.append(F.expr(f"sort_array(collect_list(CASE WHEN _zone{at} = 1 THEN struct({key}) END)) AS keys{at}"))
+        place = f"CAST({cut.tile} * (_rows DIV {k}) + least({cut.tile}, _rows % {k}) - below{at} AS INT)"
+        places += [f"below{at}", f"in{at}", *(f"CASE WHEN {place} > 0 THEN get(keys{at}, {place} - {back}) END AS {name}{at}"
+                                              for back, name in ((1, "key"), (0, "next")))]
+    found = zoned.agg(*wanted).selectExpr("_rows", *places).first()
     for at, cut in enumerate(cuts):
         key = found[f"key{at}"]
         if key is None:
             cut.narrow([], cut.position(found["_rows"], k) - found[f"below{at}"], found[f"in{at}"])
         else:
-            cut.key = tuple(key[f"v{i}"] for i in range(len(cut.order)))
+            cut.key = tuple(key)[-len(cut.order):]
             cut.unclear = key == found[f"next{at}"]
 
 
@@ -184,8 +190,8 @@ def with_tiles(df: DataFrame, k: int, orders: dict[str, list[By]], like: DataFra
     else:
         for cut in left:
             cut.unclear = cut.key is None
-    tiles = {name: sum(((cut.above(cut.key)).cast("int") for cut in own if cut.key), F.lit(1)) for name, own in cuts.items()
-             if not any(cut.unclear for cut in own)}
+    tiles = {name: F.expr(" + ".join(["1", *(f"CAST({cut.above(cut.key)} AS INT)" for cut in own if cut.key)]))
+             for name, own in cuts.items() if not any(cut.unclear for cut in own)}
     out = df.withColumns(tiles)
     for name in orders.keys() - tiles.keys():
         out = exact_ntile(out, k, [by.sort_order() for by in orders[name]], name)
