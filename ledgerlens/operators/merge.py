@@ -1,29 +1,18 @@
-"""A keyed ledger table that grows by batches and is resolved when it is read.
+"""Tables that only ever grow, a partition per batch.
 
-Each batch of feed rows is written beside the earlier ones, in a partition of its own.
-Nothing that is stored is ever rewritten or moved, so a batch costs in proportion to its own
-size, and a stop at any point can only leave the current batch incomplete. Applying that
-batch again replaces its partition and nothing else.
-
-Reading keeps the newest version of every key. Only copies and corrections, a few rows in a
-hundred, are stored beyond the ledger itself, so there is nothing to compact.
+Each batch is written to a partition of its own. A stop can only leave the current batch incomplete, and applying that
+batch again replaces its partition and nothing else. :mod:`ledgerlens.operators.keyed` keeps one row per key instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
 
 
-def newest_per_key(df: DataFrame, key: str = "trans_id", version: str = "loaded_at") -> DataFrame:
-    """One row per ``key``: the one with the greatest ``version``."""
-    w = Window.partitionBy(key).orderBy(F.col(version).desc())
-    return df.withColumn("_v", F.row_number().over(w)).filter("_v = 1").drop("_v")
-
-
 def write_batch(df: DataFrame, path: str, batch: int | str) -> None:
     """Write ``df`` as the partition of ``batch``, replacing what an earlier attempt left there."""
     (df.withColumn(BATCH, F.lit(batch))
@@ -44,25 +33,20 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: i
     return (rows if before is None else rows.filter(F.col(BATCH) < before)).drop(BATCH)
 
 
-def read_ledger(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The ledger kept at ``table``: the newest version of each posting."""
-    return newest_per_key(read_batches(spark, table, schema))
-
-
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path object."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, target = _fs(spark, path)
+    fs, target = file_system(spark, path)
     return bool(fs.exists(target))
 
 
 def applied_batches(spark: SparkSession, progress: str) -> set[str]:
     """Batch labels already applied: the marker files in the progress folder."""
-    fs, target = _fs(spark, progress)
+    fs, target = file_system(spark, progress)
     if not fs.exists(target):
         return set()
     return {status.getPath().getName() for status in fs.listStatus(target)
@@ -75,5 +59,5 @@ def record_batch(spark: SparkSession, progress: str, label: str) -> None:
     Creating one small file is atomic on HDFS and object stores alike, and
     needs no Spark job.
     """
-    fs, target = _fs(spark, progress)
+    fs, target = file_system(spark, progress)
     fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, label), True).close()

@@ -33,7 +33,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions.codes import CREDIT, OUTFLOW_TYPES
-from ledgerlens.operators.merge import newest_per_key, read_batches, read_ledger, write_batch
+from ledgerlens.operators.keyed import KeyedTable, first_of_key
+from ledgerlens.operators.merge import read_batches, write_batch
 from ledgerlens.sources.tables import TRANS
 
 LARGE_AMOUNT = 100000  # alert threshold for large postings
@@ -57,11 +58,19 @@ def _start(feed: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: st
 
 # ---------------------------------------------------------------- ledger ingest
 
+def ledger_table(spark: SparkSession, path: str, schema: StructType = TRANS) -> KeyedTable:
+    """The ledger kept at ``path``: the newest version of each posting."""
+    return KeyedTable(spark, path, schema, "trans_id", [F.col("loaded_at").desc()])
+
+
 def start_ledger_ingest(feed: DataFrame, ledger: str, checkpoint: str, *,
                         available_now: bool = True) -> StreamingQuery:
-    """Add every feed batch to the ledger table at ``ledger``."""
+    """Merge every feed batch into the ledger table at ``ledger``."""
+    table = ledger_table(feed.sparkSession, ledger)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, ledger, batch_id)
+        table.merge(batch, batch_id)
+
     return _start(feed, apply, checkpoint, available_now, "ledger_ingest")
 
 
@@ -101,26 +110,28 @@ def flow_changes(incoming: DataFrame, stored: DataFrame, grain: list[Column]) ->
                  .alias("withdrawals")))
 
 
-def flow_batch(batch: DataFrame, batch_id: int, state: str, grain: list[Column]) -> None:
+def flow_batch(batch: DataFrame, batch_id: int, state: str, grain: list[Column], ledger: KeyedTable | None = None) -> None:
     """Apply one feed batch to the flow change log kept under ``state``.
 
-    The changes follow from this batch and the versions that earlier batches stored. A replay
-    therefore writes the same changes and the same versions again, wherever it was stopped.
+    The changes follow from this batch and the versions stored before it, of which only the parts
+    with its keys are read. A replay therefore writes the same changes and the same versions again,
+    wherever it was stopped.
     """
-    ledger = f"{state}/ledger"
-    incoming = newest_per_key(batch.select(*_FLOW_STATE)).persist(StorageLevel.MEMORY_AND_DISK)
-    earlier = read_batches(batch.sparkSession, ledger, _FLOW_SCHEMA, before=batch_id)
-    stored = newest_per_key(earlier.join(incoming.select("trans_id"), "trans_id", "left_semi"))
-    write_batch(flow_changes(incoming, stored, grain), f"{state}/changes", batch_id)
-    write_batch(incoming, ledger, batch_id)
+    ledger = ledger or ledger_table(batch.sparkSession, f"{state}/ledger", _FLOW_SCHEMA)
+    incoming = first_of_key(batch.select(*_FLOW_STATE), ledger.key, ledger.order).persist(StorageLevel.MEMORY_AND_DISK)
+    write_batch(flow_changes(incoming, ledger.touched(incoming, batch_id), grain), f"{state}/changes", batch_id)
+    ledger.merge(incoming, batch_id)
     incoming.unpersist()
 
 
 def start_flow_changes(feed: DataFrame, state: str, checkpoint: str, grain: list[Column], *,
                        available_now: bool = True) -> StreamingQuery:
     """Keep the flow change log under ``state`` current with the feed."""
+    ledger = ledger_table(feed.sparkSession, f"{state}/ledger", _FLOW_SCHEMA)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        flow_batch(batch, batch_id, state, grain)
+        flow_batch(batch, batch_id, state, grain, ledger)
+
     return _start(feed, apply, checkpoint, available_now, "flow_changes")
 
 
@@ -180,46 +191,44 @@ def first_per_key(df: DataFrame, key: str, order: list[Column], columns: list[st
             .select(*columns))
 
 
-def alert_batch(batch: DataFrame, batch_id: int, alerts: str, key: str, qualifies: Column,
-                order: list[Column], columns: list[str]) -> None:
-    """Write the first qualifying arrival per key of this batch.
+Rule = tuple[str, Column, list[Column], list[str]]  # key, condition, order and columns of an alert
+
+
+def alert_table(spark: SparkSession, path: str, rule: Rule) -> KeyedTable:
+    """The alerts raised so far: one row per key, its first qualifying arrival.
 
-    Later batches may hold an earlier arrival, as feed files come in any order. So every batch keeps
-    its own, and :func:`read_alerts` takes the first of them.
+    Feed files come in any order. If a later batch brings an earlier arrival, that one takes the row's place.
     """
-    write_batch(first_per_key(batch.filter(qualifies), key, order, columns), alerts, batch_id)
+    key, _, order, columns = rule
+    return KeyedTable(spark, path, StructType([TRANS[c] for c in columns]), key, order)
 
 
-def start_first_alerts(feed: DataFrame, alerts: str, checkpoint: str, key: str, qualifies: Column,
-                       order: list[Column], columns: list[str], *,
+def start_first_alerts(feed: DataFrame, alerts: str, checkpoint: str, rule: Rule, *,
                        available_now: bool = True) -> StreamingQuery:
     """Raise each key's alert once, on its first qualifying arrival."""
+    key, qualifies, order, columns = rule
+    table = alert_table(feed.sparkSession, alerts, rule)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        alert_batch(batch, batch_id, alerts, key, qualifies, order, columns)
+        table.merge(first_per_key(batch.filter(qualifies), key, order, columns), batch_id)
+
     return _start(feed, apply, checkpoint, available_now, f"alerts_by_{key}")
 
 
-def overdraft_rule() -> tuple[str, Column, list[Column], list[str]]:
+def overdraft_rule() -> Rule:
     """Key, condition, order and columns of the first-overdraft alert."""
     return ("account_id", F.col("account_id").isNotNull() & (F.col("balance") < 0),
             [F.col("loaded_at"), F.col("trans_id")],
             ["account_id", "trans_id", "date", "balance", "loaded_at"])
 
 
-def large_amount_rule(threshold=LARGE_AMOUNT) -> tuple[str, Column, list[Column], list[str]]:
+def large_amount_rule(threshold=LARGE_AMOUNT) -> Rule:
     """Key, condition, order and columns of the large-posting alert."""
     return ("trans_id", F.col("amount") >= F.lit(threshold).cast("decimal(18,2)"),
             [F.col("loaded_at")],
             ["trans_id", "account_id", "date", "amount", "loaded_at"])
 
 
-def read_alerts(spark: SparkSession, alerts: str, rule: tuple[str, Column, list[Column], list[str]]) -> DataFrame:
-    """All alerts so far under ``rule``: one per key."""
-    key, _, order, columns = rule
-    raised = read_batches(spark, alerts, StructType([TRANS[c] for c in columns]))
-    return first_per_key(raised, key, order, columns)
-
-
 # ---------------------------------------------------------------- complete runs
 #
 # Each ``run_*`` function processes everything in the feed at ``feed`` with
@@ -238,7 +247,7 @@ def run_ledger_ingest(spark: SparkSession, feed: str, state: str, *,
     """The deduplicated ledger: one row per ``trans_id``, its newest arrival."""
     _drain(start_ledger_ingest(read_feed(spark, feed, files_per_trigger), f"{state}/ledger",
                                f"{state}/checkpoint"))
-    return read_ledger(spark, f"{state}/ledger", TRANS)
+    return ledger_table(spark, f"{state}/ledger").read()
 
 
 def _run_flows(spark: SparkSession, feed: str, state: str, grain: list[Column],
@@ -279,10 +288,8 @@ def run_activity_sessions(spark: SparkSession, feed: str, state: str, *,
 
 
 def _run_alerts(spark: SparkSession, feed: str, state: str, rule, files_per_trigger: int | None) -> DataFrame:
-    key, qualifies, order, columns = rule
-    _drain(start_first_alerts(read_feed(spark, feed, files_per_trigger), f"{state}/alerts",
-                              f"{state}/checkpoint", key, qualifies, order, columns))
-    return read_alerts(spark, f"{state}/alerts", rule)
+    _drain(start_first_alerts(read_feed(spark, feed, files_per_trigger), f"{state}/alerts", f"{state}/checkpoint", rule))
+    return alert_table(spark, f"{state}/alerts", rule).read()
 
 
 def run_overdraft_alerts(spark: SparkSession, feed: str, state: str, *,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import keep_unmatched, lookup
 from ledgerlens.operators.components import connected_components
-from ledgerlens.operators.merge import read_ledger, write_batch
+from ledgerlens.operators.keyed import KeyedTable
 from ledgerlens.operators.sequence import with_previous, with_running_sum
 from ledgerlens.operators.tiling import exact_ntile, tile_of, with_global_position
 from ledgerlens.plans.households import component_labels
@@ -138,11 +138,29 @@ def test_merge_is_order_free_and_idempotent(spark):
         shuffled = rows[:]
         rnd.shuffle(shuffled)
         chunks = [shuffled[i::split] for i in range(split)]
-        for label, chunk in [*enumerate(chunks), (0, chunks[0])]:  # the first chunk applied twice
-            write_batch(_feed(spark, chunk), table, label)
-        ledger = read_ledger(spark, table, _feed(spark, rows).schema)
-        got = sorted(tuple(r) for r in ledger.select("trans_id", "amount", "loaded_at").collect())
-        assert got == want
+        ledger = KeyedTable(spark, table, _feed(spark, rows).schema, "trans_id", [F.col("loaded_at").desc()], keys_in_a_part=6)
+        for label, chunk in [*enumerate(chunks), (split - 1, chunks[-1]), (split, chunks[0])]:  # two chunks applied twice
+            ledger.merge(_feed(spark, chunk), label)
+        assert sorted(map(tuple, ledger.read().collect())) == want
+
+
+def test_keyed_table_reads_and_writes_only_the_parts_of_a_batch(spark):
+    t0 = dt.datetime(2021, 1, 1)
+    later = lambda days: t0 + dt.timedelta(days=days)
+    path = fresh_path(spark, "keyed-test")
+    table = KeyedTable(spark, path, _feed(spark, [(1, 1, t0)]).schema, "trans_id", [F.col("loaded_at").desc()], keys_in_a_part=10)
+    table.merge(_feed(spark, [(k, 0, t0) for k in range(40)]), "first")
+    before, old = table._parts(), table.read()
+    table.merge(_feed(spark, [(12, 5, later(1)), (13, 9, later(-1)), (41, 1, t0)]), "second")
+    after = table._parts()
+    assert {part for part in after if after[part] != before.get(part)} == {"1", "4"}
+    # A reader from before the batch still has its version.
+    assert old.count() == 40 and {r.amount for r in old.collect()} == {0}
+    changed = {r.trans_id: r.amount for r in table.read().collect() if r.amount}
+    assert changed == {12: 5, 41: 1} and table.read().count() == 41
+    assert {r.trans_id for r in table.touched(_feed(spark, [(12, 0, t0)]), "second").collect()} == set(range(10, 20))
+    table.merge(_feed(spark, []), "third")
+    assert table.read().count() == 41
 
 
 def test_first_per_key_equals_row_number(spark):

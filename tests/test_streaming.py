@@ -171,18 +171,15 @@ def test_flow_batch_survives_a_stop_between_its_writes(spark, rows, monkeypatch)
     first = spark.createDataFrame(rows[:80], TRANS)
     second = spark.createDataFrame(rows[80:160], TRANS)
     jobs.flow_batch(first, 0, state, jobs.daily_grain())
-    real_write = jobs.write_batch
-    for part in ("changes", "ledger"):  # stop before either write, then after both
 
-        def stop(df, path, batch_id, part=part):
-            if path.endswith(part):
-                raise RuntimeError("stopped")
-            real_write(df, path, batch_id)
+    def stop(*args):
+        raise RuntimeError("stopped")
 
-        monkeypatch.setattr(jobs, "write_batch", stop)
-        with pytest.raises(RuntimeError):
+    # Stop before either write, before the new version becomes visible, and then after both.
+    for owner, write in ((jobs, "write_batch"), (jobs.KeyedTable, "merge"), (jobs.KeyedTable, "_publish")):
+        with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+            patched.setattr(owner, write, stop)
             jobs.flow_batch(second, 1, state, jobs.daily_grain())
-    monkeypatch.setattr(jobs, "write_batch", real_write)
     for _ in range(2):
         jobs.flow_batch(second, 1, state, jobs.daily_grain())
     got = jobs.current_flows(spark, state, ["account_id", "date"])
