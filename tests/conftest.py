@@ -26,6 +26,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="ledgerlens-test-warehouse-"))
                .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
