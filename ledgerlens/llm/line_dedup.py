@@ -6,8 +6,10 @@ positions by their first line, then by the first two, four and so on, each round
 pairs of earlier ranks. Positions that share their first n lines form a
 longest-common-prefix interval; it is found by two overlapping ranks that cover n lines.
 In each interval the first copy in the order of ``doc_id`` stays. Together, the intervals
-of at least ``min_words`` words cover exactly the maximal repeated runs of that size. By
-default one word is enough, so every repeated run counts, however short.
+of at least ``min_words`` words cover exactly the maximal repeated runs of that size.
+
+A short line such as "Yes." comes back by chance, so a run with fewer words only counts if its
+interval holds many documents: then it is boilerplate.
 
 Lines that occur once cannot be in a repeated run and drop out before the first round, and
 so do positions whose run has become unique. Ranks come from a range partitioning of
@@ -20,9 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.corpus import read, stored
+from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.tiling import with_global_position
 
-MIN_WORDS = 1
+MIN_WORDS = 10
+MANY_DOCUMENTS = 20  # that share a shorter run, from which on its later copies go, too
 _WORD = r"[^\x20\x09-\x0D]+"
 #: A document: equal rows are one, and rows that share a doc_id but not the text are two.
 _DOC = ["doc", "version"]
@@ -66,9 +70,11 @@ def _run_ends(min_words: int) -> Column:
     return F.transform("s", ends)
 
 
-def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS, many: int = MANY_DOCUMENTS) -> DataFrame:
     """Later copies of repeated runs: ``doc``, ``version``, and lines ``first`` to ``last`` from 0.
 
+    Each line of a short run in ``many`` documents is in as many, so single lines stand for such runs.
+
     ``version`` is a hash that tells apart texts with the same ``doc``. Runs overlap.
     """
     lines = documents.select(
@@ -78,12 +84,15 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     # Two independent hashes: one alone would collide in a large corpus.
     first = lines.select(*_DOC, "at", "x.line", F.regexp_count("x.text", F.lit(_WORD)).alias("words"),
                          F.xxhash64("x.text").alias("a"), F.xxhash64(F.lit(1), "x.text").alias("b"))
-    level = _sequences(_ranked(first), "lines").select(*_DOC, _run_ends(min_words).alias("s"))
-    level = stored(level, "runs")
+    lines = _sequences(_ranked(first), "lines")
+    single = lines.select(*_DOC, F.explode("s").alias("x")).select(
+        *_DOC, "x.at", F.col("x.line").alias("first"), F.col("x.line").alias("last"), F.lit(0).alias("n"),
+        F.col("x.rank").alias("a"), F.lit(0).cast("bigint").alias("b"))
+    level = stored(lines.select(*_DOC, _run_ends(min_words).alias("s")), "runs")
     longest = level.select(F.max(F.array_max(F.flatten(F.transform(
         "s", lambda x: F.transform(x["ends"], lambda e: e["n"])))))).first()[0] or 0
 
-    runs, size = None, 1
+    runs, size = single, 1
     while size <= longest:
         shifted = lambda j, n: F.get("s", j + n - size)
 
@@ -95,7 +104,7 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
                 x["rank"].alias("a"), shifted(j, e["n"])["rank"].alias("b")))
 
         here = level.select(*_DOC, F.explode(F.flatten(F.transform("s", of_size))).alias("r")).select(*_DOC, "r.*")
-        runs = here if runs is None else runs.union(here)
+        runs = runs.union(here)
         if 2 * size <= longest:
             both = F.filter(F.transform("s", lambda x, j: F.struct(
                 x.alias("x"), F.get("s", j + size).alias("y"))), lambda p: p["y"]["at"] == p["x"]["at"] + size)
@@ -103,24 +112,24 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
                 *_DOC, "p.x.at", "p.x.line", "p.x.ends", F.col("p.x.rank").alias("a"), F.col("p.y.rank").alias("b"))
             level = _sequences(_ranked(pairs), "runs")
         size *= 2
-    if runs is None:
-        return level.select(*_DOC, F.lit(0).alias("first"), F.lit(0).alias("last")).limit(0)
-
     place = F.struct(*_DOC, "at")
-    intervals = runs.groupBy("n", "a", "b").agg(F.min(place).alias("kept"), F.max(place).alias("other")).where(
-        "kept != other").select("n", "a", "b", "kept")
-    return runs.join(intervals, ["n", "a", "b"]).where(place != F.col("kept")).select(*_DOC, "first", "last")
+    runs = runs.select(*_DOC, "first", "last", place.alias("place"), F.struct("n", "a", "b").alias("run"))
+    # A document counts once for each interval, however often it has the run.
+    holders = runs.where("run.n = 0").select("run", *_DOC).distinct().groupBy("run").count().where(F.col("count") >= many)
+    intervals = runs.groupBy("run").agg(F.min("place").alias("kept"), F.max("place").alias("other")).where("kept != other")
+    intervals = intervals.where("run.n > 0").union(intervals.where("run.n = 0").join(holders.select("run"), "run", "left_semi"))
+    return lookup(runs, intervals.select("run", "kept"), "run", "doc", spread=4).where("place != kept").select(*_DOC, "first", "last")
 
 
-def delete_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Documents without later copies of line runs that have at least ``min_words`` words.
+def delete_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, many: int = MANY_DOCUMENTS) -> DataFrame:
+    """Documents without later copies of line runs that have ``min_words`` words or are in ``many`` documents.
 
-    All columns are returned; ``text`` is shortened and ``deleted_lines`` is added. Copies are
+    All columns are returned; ``text`` is shortened and ``deleted_lines`` is added, or replaced. Copies are
     counted in the order of ``doc_id`` (nulls first) and of lines. Lines without a word never make
     a run, but go with the run around them. Null, empty and unrepeated texts stay as they are, and
     equal rows with one ``doc_id`` count as one document. An empty table stays empty.
     """
-    runs = repeated_runs(documents, min_words)
+    runs = repeated_runs(documents, min_words, many)
     earlier = Window.partitionBy(*_DOC).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     gaps = runs.distinct().withColumn("free", F.coalesce(F.max("last").over(earlier) + 1, F.lit(0)))
     # Lines to keep lie between the runs: pieces (start, size), then all from ``rest`` on.
@@ -135,7 +144,7 @@ def delete_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     left = F.concat(F.flatten(F.transform("_pieces", lambda p: F.slice(lines, p["free"] + 1, p["size"]))),
                     F.slice(lines, F.col("_rest") + 1, F.size(lines)))
     text = F.when(F.col("_rest").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    return joined.select(*[text.alias(c) if c == "text" else plain[c] for c in documents.columns],
+    return joined.select(*[text.alias(c) if c == "text" else plain[c] for c in documents.columns if c != "deleted_lines"],
                          F.coalesce("_gone", F.lit(0)).alias("deleted_lines"))
 
 

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pytest
 from xxhash import xxh64_intdigest
 
 from ledgerlens.llm import line_dedup, simhash
 
 
-def _without_runs(texts, least):
-    """Delete lines of runs that occurred before, taking the shortest runs of ``least`` words."""
+def _without_runs(texts, least, many):
+    """Delete lines of runs that occurred before, taking the shortest runs of ``least`` words and lines in ``many`` texts."""
     seen, out = set(), []
+    holders = Counter(x for text in texts for x in {x for x in (text or "").split("\n") if x.split()})
     for text in texts:
         lines = (text or "").split("\n")
         worded = [(k, x, len(x.split())) for k, x in enumerate(lines) if x.split()]
@@ -22,6 +25,8 @@ def _without_runs(texts, least):
             for b in range(a, len(worded)):
                 run = worded[a:b + 1]
                 words, key = sum(w for *_, w in run), tuple(x for _, x, _ in run)
+                if key in seen and len(run) == 1 and holders[key[0]] >= many:
+                    gone.add(run[0][0])
                 if key in seen and words >= least and (words - run[0][2] < least or words - run[-1][2] < least):
                     gone.update(range(run[0][0], run[-1][0] + 1))
                 seen.add(key)
@@ -29,20 +34,23 @@ def _without_runs(texts, least):
     return out
 
 
-def test_repeated_runs_are_deleted(spark):
+@pytest.mark.parametrize("limits", ((4, 1000), (4, 25), (line_dedup.MIN_WORDS, line_dedup.MANY_DOCUMENTS)))
+def test_repeated_runs_are_deleted(spark, limits):
     rnd = random.Random(1)
     lines = ["a b c", "d", "e f", "", "g h i j", "k", " ", "l m"]
     texts = [None, "", *("\n".join(rnd.choice(lines) for _ in range(rnd.randint(0, 12))) for _ in range(50))]
     rows = [(k, t, "x") for k, t in enumerate(texts)]
     documents = spark.createDataFrame([*rows, rows[5]], "doc_id long, text string, line string").repartition(3)
-    got = {r.doc_id: (r.text, r.deleted_lines) for r in line_dedup.delete_repeated_lines(documents, 4).collect()}
-    assert [got[k] for k in range(len(texts))] == _without_runs(texts, 4)
+    shorter = line_dedup.delete_repeated_lines(documents, *limits)
+    got = {r.doc_id: (r.text, r.deleted_lines) for r in shorter.collect()}
+    assert [got[k] for k in range(len(texts))] == _without_runs(texts, *limits)
+    assert line_dedup.delete_repeated_lines(shorter, 1000, 1000).agg({"deleted_lines": "sum"}).first()[0] == 0
 
 
 def test_short_repeated_lines_are_deleted(spark):
     rows = [(1, "Read more.\none two"), (2, "three four\nRead more."), (3, "Read more.\n\nfive")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: r.text for r in line_dedup.delete_repeated_lines(documents).collect()}
+    got = {r.doc_id: r.text for r in line_dedup.delete_repeated_lines(documents, many=2).collect()}
     assert got == {1: rows[0][1], 2: "three four", 3: "\nfive"}
 
 
