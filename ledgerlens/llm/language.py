@@ -208,7 +208,10 @@ def _clear(batches: Iterator[pa.RecordBatch], model: LanguageModel, least: float
 def in_known_language(documents: DataFrame) -> DataFrame:
     """Drop documents without letters and those that are not clearly in a learned language.
 
-    Every row is judged by its own text, whatever other rows share its ``doc_id``.
+    Every row is judged by its own text, whatever other rows share its ``doc_id``. If no document has a
+    language to learn from, there is nothing to judge by, and all stay.
     """
     model = fit(documents.where(~held_out()))
+    if not model.languages:
+        return documents
     return documents.mapInArrow(functools.partial(_clear, model=model, least=least_clarity(documents, model)), documents.schema)

@@ -14,6 +14,7 @@ stored between steps, and nothing is lost with an executor.
 from __future__ import annotations
 
 import functools
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,9 @@ BUCKETS = 1 << 15
 STEPS = 40
 CLOSE_ENOUGH = 1e-4  # of all tokens, by which a domain may miss its target
 TARGETS = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
-WHOLE = "good"       # the domain that is used in full; the other shares are upper limits
+WHOLE = "good"       # the domain that is used in full and sets the size of the mix
 _SMOOTHING = 1.0
+_LOG = logging.getLogger(__name__)
 
 
 def _token_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -128,8 +130,9 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
 
     ``targets`` gives each domain's share of the tokens. The size of the mix is the largest for which
     no domain with a share is needed more than once on average. If ``whole`` names a domain, the mix takes
-    all of that domain instead, and the other shares are upper limits: a domain that has less is used once.
-    ``most`` limits a single document's rate. ``copies`` is the rate rounded up or down by a hash of the document, in proportion.
+    all of that domain instead, and scarce ones are repeated to reach their shares. ``most`` limits a single
+    document's rate; with it, a domain that has too little is used in full, and its share is an upper limit.
+    If the totals still miss their targets after all steps, the gap is logged. ``copies`` is the rate rounded up or down by a hash of the document, in proportion.
 
     A null or empty text has no tokens, equal memberships and the rate these give. Equal rows get equal
     results; an empty table gives none. Columns other than ``doc_id`` and ``text`` are ignored.
@@ -142,13 +145,15 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     share = np.array([targets[d] for d in domains]) / sum(targets.values())
     there = _totals(members, [], most, len(domains))
     size = min((n / s for d, n, s in zip(domains, there, share) if s and whole in (None, d)), default=0.0)
-    goal = size * share if whole is None else np.minimum(size * share, there)
+    goal = np.where(there > 0, np.minimum(size * share, most * np.maximum(there, 1)), 0)
     # Residuals are weighted by the domains' sizes. With that, a unit step never overshoots.
     steps: list[np.ndarray] = []
     now = there
     while len(steps) < STEPS and np.abs(now - goal).max() > CLOSE_ENOUGH * there.sum():
         steps.append((now - goal) / np.maximum(there, 1))
         now = _totals(members, steps, most, len(domains))
+    if (gap := np.abs(now - goal).max()) > CLOSE_ENOUGH * there.sum():
+        _LOG.warning("after %d steps, a domain misses its target by %.2f%% of all tokens", len(steps), 100 * gap / there.sum())
     rated = members.mapInArrow(functools.partial(_with_rates, steps=steps, most=most, totals=False),
                                f"{columns}, rate double")
     chance = F.xxhash64(F.lit("copies"), "doc_id", "version").bitwiseAND(F.lit((1 << 52) - 1)) / float(1 << 52)
@@ -162,7 +167,7 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Rates that use all good text in ``folder`` and hold the rest to its shares in ``TARGETS``."""
+    """Rates that use all good text in ``folder`` once on average and bring the rest to its shares in ``TARGETS``."""
     return mixing_rates(read(spark, folder, "documents"), label_domains(read(spark, folder, "labels")), TARGETS,
                         whole=WHOLE).drop("version")
 

@@ -54,6 +54,16 @@ def test_mixing_meets_targets(documents):
     assert mixing.mixing_rates(documents.limit(0), labelled, {"good": 1.0}).count() == 0
 
 
+def test_scarce_text_is_repeated_to_reach_its_share(documents):
+    labelled = documents.where("doc_id < 60").selectExpr("doc_id", "CASE WHEN doc_id % 5 = 0 THEN 'bad' ELSE 'good' END AS domain")
+    scarce = documents.where("doc_id < 100 AND (doc_id % 5 != 0 OR doc_id = 5)")
+    rows = mixing.mixing_rates(scarce, labelled, {"good": 0.9, "bad": 0.1}, whole="good").collect()
+    totals = sum(r.rate * r.n_tokens * np.array(r.membership) for r in rows)
+    assert np.allclose(totals / totals.sum(), [0.9, 0.1], atol=0.01)
+    rates = {r.doc_id: r.rate for r in rows}
+    assert rates[5] > 5 and all(abs(rate - 1) < 0.05 for k, rate in rates.items() if k != 5)
+
+
 def test_scarce_poor_text_costs_no_good_text(documents):
     labels = documents.selectExpr("doc_id", "CAST(doc_id % 5 != 0 AS INT) AS quality", "0 AS toxic")
     scarce = documents.where("doc_id < 100 AND (doc_id % 5 != 0 OR doc_id = 5)")
@@ -70,6 +80,8 @@ def test_language(spark):
     got = {r.doc_id: r.lang_pred for r in language.identify(documents, model).collect()}
     assert got == {k: "und" if k in (500, 501) else w or "yy" for k, _, w in rows}
     assert {r.doc_id for r in language.in_known_language(documents).collect()} == set(got) - {500, 501}
+    unlabelled = documents.drop("lang").selectExpr("*", "CAST(NULL AS STRING) AS lang")
+    assert language.in_known_language(unlabelled).count() == documents.count()
     nothing = language.fit(documents.limit(0))
     assert {r.lang_pred for r in language.identify(documents, nothing).collect()} == {"und"}
 
