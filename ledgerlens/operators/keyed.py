@@ -49,8 +49,10 @@ class KeyedTable:
     def _parts(self, before: int | str | None = None) -> dict[str, str]:
         """The folder of each part: now, or before the latest batch if that is ``before``."""
         for name in reversed(self._versions()):
-            text = self.spark.read.text(f"{self.path}/versions/{name}", wholetext=True).first()[0]
-            version = json.loads(text)
+            fs, file = file_system(self.spark, f"{self.path}/versions/{name}")
+            stream = fs.open(file)
+            version = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            stream.close()
             if before is None or version["batch"] != str(before):
                 return version["parts"]
         return {}
@@ -70,20 +72,24 @@ class KeyedTable:
 
     def touched(self, rows: DataFrame, batch: int | str) -> DataFrame:
         """What was stored before ``batch`` in the parts that ``rows`` belong to."""
-        parts = self._parts(before=batch)
+        return self._matching(rows, self._parts(before=batch))
+
+    def _matching(self, rows: DataFrame, parts: dict[str, str]) -> DataFrame:
+        if not parts:
+            return self._read(parts)
         keys = {str(r[0]) for r in self._with_part(rows.select(self.key)).select(_PART).distinct().collect()}
         return self._read({part: folder for part, folder in parts.items() if part in keys})
 
     def merge(self, rows: DataFrame, batch: int | str) -> None:
         """Merge a batch into the table. Batches come one after the other; only the latest may come again."""
-        stored = self.touched(rows, batch)
+        before = self._parts(before=batch)
+        stored = self._matching(rows, before)
         merged = self._with_part(first_of_key(stored.unionByName(rows.select(*self.schema.names)), self.key, self.order))
         folder = f"data-{uuid.uuid4().hex}"
         merged.repartition(_PART).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         self._own.append(folder)
         fs, root = file_system(self.spark, f"{self.path}/{folder}")
         written = {name.split("=")[1]: folder for name in (s.getPath().getName() for s in fs.listStatus(root)) if "=" in name}
-        before = self._parts(before=batch)
         self._publish(before | written, batch)
         self._clean({*before.values(), folder})
 
