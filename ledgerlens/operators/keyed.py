@@ -67,6 +67,10 @@ class KeyedTable:
         """The table's rows, one per key."""
         return self._read(self._parts())
 
+    def stored_before(self, batch: int | str) -> DataFrame:
+        """The whole table as it was before ``batch``, if that is the latest batch, or else as it is."""
+        return self._read(self._parts(before=batch))
+
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_PART, F.coalesce(F.floor(F.col(self.key) / self.width), F.lit(-1)))
 
