@@ -98,3 +98,9 @@ def month_index(date: Column | str) -> Column:
     """Months since year 0 (``12 * year + month - 1``), for calendar month arithmetic."""
     d = _col(date)
     return F.year(d) * 12 + F.month(d) - 1
+
+
+def month_name(index: Column | str) -> Column:
+    """``yyyy-MM`` text of a :func:`month_index`."""
+    i = _col(index)
+    return F.date_format(F.make_date(F.floor(i / 12).cast("int"), i % 12 + 1, F.lit(1)), "yyyy-MM")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.codes import CREDIT, DEBIT, OUTFLOW_TYPES
-from ledgerlens.functions.demographics import month_index
+from ledgerlens.functions.demographics import month_index, month_name
 from ledgerlens.functions.shape import conform
 from ledgerlens.operators.keyed import KeyedTable
 from ledgerlens.operators.merge import applied_batches, read_batches, record_batch, write_batch
@@ -210,11 +210,7 @@ def refresh_summary(trans: DataFrame, path: str, kept: int = KEPT) -> DataFrame:
         "month INT, arrivals BIGINT, accounts_changed BIGINT, accounts BIGINT, total_inflows BIGINT, total_outflows BIGINT"))
     so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)  # a row per month
     return conform(steps.withColumns({c: F.sum(c).over(so_far) for c in ("accounts", "total_inflows", "total_outflows")})
-                   .withColumn("batch_month", _month_name("month")), REFRESH_COLUMNS)
-
-
-def _month_name(index: str) -> Column:
-    return F.date_format(F.make_date(F.floor(F.col(index) / 12).cast("int"), F.col(index) % 12 + 1, F.lit(1)), "yyyy-MM")
+                   .withColumn("batch_month", month_name("month")), REFRESH_COLUMNS)
 
 
 def incremental_summary_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -249,7 +245,7 @@ def monthly_flow_revisions(spark: SparkSession, base: str, reports: int = 13) ->
     added = lambda c, frame: F.coalesce(F.sum(c).over(frame), F.lit(0))
     names = ("postings", "inflow", "outflow")
     df = grid.join(steps, ["month", "later"], "left").select(
-        _month_name("month").alias("posting_month"),
+        month_name("month").alias("posting_month"),
         F.col("later").alias("months_later"), *(added(c, so_far).alias(c) for c in names),
         *(added(c, whole).alias(f"final_{c}") for c in names)).where(F.col("months_later") < reports)
     return conform(df, "posting_month STRING, months_later INT, postings BIGINT, inflow DECIMAL(28,2), outflow DECIMAL(28,2), "

@@ -16,9 +16,10 @@ last posting month, a single value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.demographics import month_index, month_name
 from ledgerlens.functions.shape import conform
 from ledgerlens.operators.ledger import shared_ledger
 from ledgerlens.plans.sql import with_ledger
@@ -82,7 +83,65 @@ def loan_repayment_tracking(spark: SparkSession, base: str) -> DataFrame:
     return conform(repayment_status(t.loan, ledger), REPAYMENT_COLUMNS)
 
 
-# Reference SQL for the job above.
+def arrears_stages(loan: DataFrame, payments: DataFrame, last_month: str) -> DataFrame:
+    """Each loan's stage of arrears at every month's end, from its grant to ``last_month`` (yyyy-MM).
+
+    An instalment is covered once the payments reach it. This is compared by multiplication, so no division rounds.
+    A payment from before the grant month counts from that month on. The window holds a loan's months only.
+    """
+    last = month_index(F.lit(f"{last_month}-01").cast("date"))
+    loans = (loan.where("amount > 0 AND duration > 0").select("loan_id", "amount", "duration", month_index("date").alias("granted"))
+             .where(F.col("granted") <= last))
+    paid = (payments.dropDuplicates(["payment_id"]).where("loan_id IS NOT NULL")
+            .groupBy("loan_id", month_index("date").alias("month")).agg(F.sum("amount").alias("paid")))
+    moved = (loans.select("loan_id", "granted").join(paid, "loan_id").select(
+        "loan_id", F.greatest("month", "granted").alias("month"), "paid").groupBy("loan_id", "month").agg(F.sum("paid").alias("paid")))
+    so_far = Window.partitionBy("loan_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    ends = (loans.withColumn("month", F.explode(F.sequence("granted", last))).join(moved, ["loan_id", "month"], "left")
+            .withColumn("paid", F.coalesce(F.sum("paid").over(so_far), F.lit(0)))
+            .withColumn("due", F.least(F.col("month") - F.col("granted"), F.col("duration"))))
+    covers = lambda missing: F.col("paid") * F.col("duration") >= F.col("amount") * (F.col("due") - missing)
+    return ends.withColumn("stage", F.when(F.col("paid") >= F.col("amount"), "Repaid").when(covers(0), "Current")
+                           .when(covers(1), "Missed 1").when(covers(2), "Missed 2").otherwise("Missed 3+"))
+
+
+def loan_arrears_migration(spark: SparkSession, base: str, last_month: str = "2025-06") -> DataFrame:
+    """Loans that moved between stages of arrears from one month's end to the next, with their share of the stage left."""
+    t = BankTables(spark, base)
+    before = Window.partitionBy("loan_id").orderBy("month")
+    moves = (arrears_stages(t.loan, t.loan_payment, last_month).withColumn("from_stage", F.lag("stage").over(before))
+             .where("from_stage <> 'Repaid'")
+             .groupBy("month", "from_stage", F.col("stage").alias("to_stage"))
+             .agg(F.count(F.lit(1)).alias("loans"), F.sum("amount").alias("principal")))
+    df = (moves.withColumn("share", F.col("loans") / F.sum("loans").over(Window.partitionBy("month", "from_stage")))
+          .withColumn("month", month_name("month")))
+    return conform(df, "month STRING, from_stage STRING, to_stage STRING, loans BIGINT, principal DECIMAL(28,2), share DOUBLE")
+
+
+# Reference SQL for the jobs above.
+LOAN_ARREARS_MIGRATION_SQL = """
+WITH ends AS (
+    SELECT l.*, m AS month, least(date_diff('month', date_trunc('month', l.date), m), duration) AS due,
+           coalesce((SELECT sum(p.amount) FROM (SELECT DISTINCT payment_id, loan_id, date, amount FROM loan_payment) p
+                     WHERE p.loan_id = l.loan_id AND p.date < m + INTERVAL 1 MONTH), 0) AS paid
+    FROM loan l, (SELECT unnest(generate_series(TIMESTAMP '2000-01-01', TIMESTAMP '2025-06-01', INTERVAL 1 MONTH)) AS m)
+    WHERE l.amount > 0 AND l.duration > 0 AND m >= date_trunc('month', l.date)
+),
+counted AS (
+    SELECT *, CAST(abs(paid) * 100 AS HUGEINT) * duration AS part, CAST(amount * 100 AS HUGEINT) AS whole FROM ends
+),
+covered AS (
+    SELECT *, CASE WHEN paid >= 0 THEN part // whole ELSE -((part + whole - 1) // whole) END AS covered FROM counted
+),
+staged AS (
+    SELECT *, CASE WHEN covered >= duration THEN 'Repaid' WHEN due - covered <= 0 THEN 'Current' WHEN due - covered = 1 THEN 'Missed 1'
+                   WHEN due - covered = 2 THEN 'Missed 2' ELSE 'Missed 3+' END AS stage FROM covered
+),
+moves AS (SELECT *, lag(stage) OVER (PARTITION BY loan_id ORDER BY month) AS from_stage FROM staged)
+SELECT strftime(month, '%Y-%m'), from_stage, stage, count(*), sum(amount),
+       count(*) / sum(count(*)) OVER (PARTITION BY month, from_stage)
+FROM moves WHERE from_stage <> 'Repaid' GROUP BY month, from_stage, stage"""
+
 LOAN_REPAYMENT_TRACKING_SQL = with_ledger("""
 SELECT d.account_id, d.instalment_month, d.active_loans, d.expected_payment,
        coalesce(p.paid, 0) AS paid_amount,

@@ -68,6 +68,15 @@ LOAN = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+LOAN_PAYMENT = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("loan_id", T.LongType()),
+    T.StructField("account_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("amount", MONEY),
+    T.StructField("loaded_at", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "district": DISTRICT,
     "client": CLIENT,
@@ -75,6 +84,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "disp": DISP,
     "trans": TRANS,
     "loan": LOAN,
+    "loan_payment": LOAN_PAYMENT,
 }
 
 
@@ -89,7 +99,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class BankTables:
-    """Lazy accessors for the six bank tables stored under one folder."""
+    """Lazy accessors for the bank tables stored under one folder."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-BANK_TABLES = ("district", "client", "account", "disp", "trans", "loan")
+BANK_TABLES = ("district", "client", "account", "disp", "trans", "loan", "loan_payment")
 
 
 def duck(folder: Path) -> duckdb.DuckDBPyConnection:
