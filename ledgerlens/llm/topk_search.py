@@ -30,47 +30,48 @@ SCALE = 64
 QUERY_EVERY = 20
 QUERY_BLOCK = 512
 VECTOR_BLOCK = 8192
-#: How far the lists have been read, as shares of their length, when bounds are compared.
-STRETCHES = (0.25, 0.6)
+#: How far the lists have been read, as shares of their length, when bounds are compared. With many dimensions, bounds
+#: exclude next to nothing before most of each list is read.
+STRETCHES = (0.9, 0.97)
 _FEW = 8  # resolve once no query has more than this many times k vectors left
+_PAIRS = 1 << 17  # final scores resolved at a time
 
 
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vector_ids: np.ndarray,
-                  k: int = TOP, stretches: tuple[float, ...] = STRETCHES
-                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best vectors of a block for each query: query ids, vector ids and scores.
-
-    Vectors and queries are integers. Ties go to the smaller id; a query's own id is left out.
-    """
-    n = len(vectors)
-    reach = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
-    kind = np.float32 if reach < 2 ** 24 else np.float64 if reach < 2 ** 53 else object
-    q, x = queries.astype(kind), vectors.astype(kind)
+def still_possible(q: np.ndarray, x: np.ndarray, own: np.ndarray, k: int = TOP,
+                   stretches: tuple[float, ...] = STRETCHES) -> np.ndarray:
+    """Which vectors (columns) may be among a query's ``k`` best after reading the lists. ``own`` marks pairs to leave out."""
+    n, alive = len(x), ~own
     weights = np.hstack([np.maximum(q, 0), np.minimum(q, 0)])
-    own = query_ids[:, None] == vector_ids[None, :]
-    alive = ~own
     lists = np.sort(x, axis=0)
     low, high = lists[0], lists[-1]
-    for share in stretches if n > _FEW * k and kind is not object else ():
+    for share in stretches:
         read_ = max(1, int(share * n))
         top, bottom = lists[n - read_], lists[read_ - 1]
         upper = weights @ np.hstack([np.maximum(x, top), np.minimum(x, bottom)]).T
         lower = weights @ np.hstack([np.where(x >= top, x, low), np.where(x <= bottom, x, high)]).T
         lower[own] = -np.inf
-        kth = np.partition(lower, n - k, axis=1)[:, n - k]
-        alive &= upper >= kth[:, None]
-        if alive.sum(axis=1).max() <= _FEW * k:
+        alive &= upper >= np.partition(lower, n - k, axis=1)[:, n - k][:, None]
+        if alive.sum(axis=1).max(initial=0) <= _FEW * k:
             break
-    if alive.sum() * 8 < alive.size:  # read on for those left only
-        row, column = np.nonzero(alive)
-        score = np.einsum("ij,ij->i", q[row], x[column])
-    else:  # the lists are read to their ends
-        scores = q @ x.T
-        if n > k:
-            masked = np.where(alive, scores, -np.inf) if kind is not object else scores
-            alive &= masked >= np.partition(masked, n - k - 1, axis=1)[:, n - k - 1][:, None]
-        row, column = np.nonzero(alive)
-        score = scores[row, column]
+    return alive
+
+
+def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vector_ids: np.ndarray,
+                  k: int = TOP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best vectors of a block for each query: query ids, vector ids and scores.
+
+    Vectors and queries are integers. Ties go to the smaller id; a query's own id is left out.
+    """
+    reach = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
+    kind = np.float32 if reach < 2 ** 24 else np.float64 if reach < 2 ** 53 else object
+    q, x = queries.astype(kind), vectors.astype(kind)
+    own = query_ids[:, None] == vector_ids[None, :]
+    bounded = len(x) > _FEW * k and kind is not object  # a few vectors are simply read to the end
+    row, column = np.nonzero(still_possible(q, x, own, k) if bounded else ~own)
+    score = np.empty(len(row), kind)
+    for start in range(0, len(row), _PAIRS):
+        part = slice(start, start + _PAIRS)
+        score[part] = (q[row[part]] * x[column[part]]).sum(axis=1)
     order = np.lexsort((vector_ids[column], -score, row))
     row, column, score = row[order], column[order], score[order]
     best = np.arange(len(row)) - np.searchsorted(row, row) < k

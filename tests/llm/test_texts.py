@@ -165,6 +165,16 @@ def test_top_matches(spark):
             assert got[q] == [(k, score[k]) for k in np.lexsort((np.arange(n), -score)) if k != q][:5]
 
 
+def test_bounds_leave_few_vectors_for_the_final_scores():
+    rng = np.random.default_rng(8)
+    vectors = np.floor(rng.normal(size=(4000, 64)) * 8).astype(np.float32)
+    queries, own = vectors[::200], np.arange(0, 4000, 200)[:, None] == np.arange(4000)
+    left = topk_search.still_possible(queries, vectors, own, 20)
+    scores = np.where(own, -np.inf, queries @ vectors.T)
+    assert left.mean() < 0.1
+    assert left[scores >= np.sort(scores, axis=1)[:, -20][:, None]].all()
+
+
 def test_vectors_with_gaps_are_left_out(spark):
     rows = [(1, [0.5, -0.01]), (2, None), (3, [None, 1.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
