@@ -22,12 +22,16 @@ from pyspark.sql import types as T
 from ledgerlens.operators.merge import file_system
 
 KEYS_IN_A_PART = 1 << 22
-_PART = "_part"
+SLICES_OF_A_PART = 16  # what one task merges at least
+_PART, _SLICE = "_part", "_slice"
 
 
-def first_of_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """One row per ``key``: the first in ``order``."""
-    ranked = df.withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+def first_of_key(df: DataFrame, key: str, order: list[Column], within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``key``: the first in ``order``.
+
+    ``within`` names columns that follow from the key. Rows already dealt out by them stay where they are.
+    """
+    ranked = df.withColumn("_place", F.row_number().over(Window.partitionBy(*within, key).orderBy(*order)))
     return ranked.where("_place = 1").drop("_place")
 
 
@@ -84,13 +88,21 @@ class KeyedTable:
         keys = {str(r[0]) for r in self._with_part(rows.select(self.key)).select(_PART).distinct().collect()}
         return self._read({part: folder for part, folder in parts.items() if part in keys})
 
+    def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        both = self._with_part(stored.unionByName(rows.select(*self.schema.names)))
+        dealt = both.withColumn(_SLICE, F.floor(F.col(self.key) / (self.width / SLICES_OF_A_PART))).repartition(_PART, _SLICE)
+        return first_of_key(dealt, self.key, self.order, (_PART, _SLICE)).drop(_SLICE)
+
     def merge(self, rows: DataFrame, batch: int | str) -> None:
-        """Merge a batch into the table. Batches come one after the other; only the latest may come again."""
+        """Merge a batch into the table. Batches come one after the other; only the latest may come again.
+
+        Rows are dealt out once, by slices of a part. The same tasks find each key's first row and write it, and a part
+        is not left to a single task.
+        """
         before = self._parts(before=batch)
         stored = self._matching(rows, before)
-        merged = self._with_part(first_of_key(stored.unionByName(rows.select(*self.schema.names)), self.key, self.order))
         folder = f"data-{uuid.uuid4().hex}"
-        merged.repartition(_PART).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        self._merged(stored, rows).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         self._own.append(folder)
         fs, root = file_system(self.spark, f"{self.path}/{folder}")
         written = {name.split("=")[1]: folder for name in (s.getPath().getName() for s in fs.listStatus(root)) if "=" in name}

@@ -163,6 +163,25 @@ def test_keyed_table_reads_and_writes_only_the_parts_of_a_batch(spark):
     assert table.read().count() == 41
 
 
+def test_a_part_of_a_keyed_table_is_merged_by_several_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    t0 = dt.datetime(2021, 1, 1)
+    rows = _feed(spark, [(k, 0, t0) for k in range(1600)] + [(None, 1, t0)])
+    table = KeyedTable(spark, fresh_path(spark, "keyed-test"), rows.schema, "trans_id", [F.col("loaded_at").desc()], keys_in_a_part=1600)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for batch in ("first", "second"):
+            table.merge(rows, batch)
+            assert set(table._parts()) == {"0", "-1"}
+            tasks = table.read().groupBy(F.input_file_name()).count().collect()
+            assert sum(r["count"] for r in tasks) == 1601 and max(r["count"] for r in tasks) < 1600 / 2
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_first_per_key_equals_row_number(spark):
     df = _postings(spark)
     order = [F.col("date"), F.col("trans_id")]
