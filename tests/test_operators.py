@@ -182,6 +182,19 @@ def test_a_part_of_a_keyed_table_is_merged_by_several_tasks(spark):
             spark.conf.set(k, v)
 
 
+def test_district_pairing_copies_few_rows(spark):
+    from ledgerlens.plans.profile import district_blocks, pair_by_district
+
+    clients = spark.createDataFrame([(i, 1) for i in range(400)] + [(400, 2), (401, 3), (402, None)],
+                                    "client_id long, district_id int")
+    accounts = spark.createDataFrame([(i, 1) for i in range(300)] + [(300, 2), (301, 4)], "account_id long, district_id int")
+    copies = sum(side.count() for side in district_blocks(clients, accounts, pairs_per_task=100))
+    assert copies < 400 * 300 / 4
+    paired = pair_by_district(clients, accounts, pairs_per_task=100).select("client_id", "district_id", "account_id")
+    plain = clients.join(accounts, "district_id", "left").select("client_id", "district_id", "account_id")
+    assert sorted(paired.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
 def test_first_per_key_equals_row_number(spark):
     df = _postings(spark)
     order = [F.col("date"), F.col("trans_id")]
