@@ -49,10 +49,10 @@ def inactive_accounts(spark: SparkSession, base: str) -> DataFrame:
                    "account_id BIGINT")
 
 
-def active_inactive_customers(spark: SparkSession, base: str) -> DataFrame:
+def active_inactive_customers(spark: SparkSession, base: str, ledger: DataFrame | None = None) -> DataFrame:
     """Account-months labelled Active, Low Activity or Inactive; published as a view."""
     t = BankTables(spark, base)
-    counts = monthly_counts(t.account, current_ledger(t.trans))
+    counts = monthly_counts(t.account, current_ledger(t.trans) if ledger is None else ledger)
     status = (F.when(F.col("transaction_count") == 0, "Inactive")
               .when(F.col("transaction_count") > 1, "Active")
               .otherwise("Low Activity"))

@@ -101,10 +101,12 @@ def reduce_severity(labelled: DataFrame) -> DataFrame:
             .select("account_id", severity_label("_r").alias("overall_risk")))
 
 
-def loan_risk_profile(spark: SparkSession, base: str) -> DataFrame:
+def loan_risk_profile(spark: SparkSession, base: str, ledger: DataFrame | None = None) -> DataFrame:
     """Every account's loan risk from the matrix, reduced alphabetically; published as a view."""
     t = BankTables(spark, base)
-    df = reduce_alphabetical(_labelled(risk_factors(t.account, current_ledger(t.trans), t.loan, t.trans)))
+    factors = (risk_factors(t.account, current_ledger(t.trans), t.loan, t.trans) if ledger is None
+               else risk_factors(t.account, ledger, t.loan))
+    df = reduce_alphabetical(_labelled(factors))
     return publish_view(conform(df, RISK_COLUMNS), "loan_risk_profile")
 
 

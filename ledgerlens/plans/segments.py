@@ -46,10 +46,13 @@ def balance_tiers(ledger: DataFrame, feed: DataFrame | None = None) -> DataFrame
     return tiled.withColumn("balance_category", label)
 
 
-def customer_financial_behavior(spark: SparkSession, base: str) -> DataFrame:
-    """Every posting placed in a low, moderate or high balance third; published as a view."""
+def customer_financial_behavior(spark: SparkSession, base: str, ledger: DataFrame | None = None) -> DataFrame:
+    """Every posting placed in a low, moderate or high balance third; published as a view.
+
+    A stored valid ``ledger`` saves deriving it from the feed again.
+    """
     trans = BankTables(spark, base).trans
-    tiers = balance_tiers(current_ledger(trans), trans)
+    tiers = balance_tiers(current_ledger(trans), trans) if ledger is None else balance_tiers(ledger)
     return publish_view(conform(tiers, "trans_id BIGINT, account_id BIGINT, "
                                        "balance DECIMAL(18,2), date DATE, balance_category STRING"),
                         "customer_financial_behavior")
@@ -152,9 +155,9 @@ def segments(ledger: DataFrame) -> DataFrame:
     return account_thirds(ledger).withColumn("customer_segment", published_segment())
 
 
-def customer_segmentation(spark: SparkSession, base: str) -> DataFrame:
+def customer_segmentation(spark: SparkSession, base: str, ledger: DataFrame | None = None) -> DataFrame:
     """Value segments from frequency and balance thirds, published as a view."""
-    seg = segments(current_ledger(BankTables(spark, base).trans))
+    seg = segments(current_ledger(BankTables(spark, base).trans) if ledger is None else ledger)
     return publish_view(conform(seg, "account_id BIGINT, total_transactions BIGINT, "
                                      "latest_balance DECIMAL(18,2), balance_category INT, "
                                      "customer_segment STRING"),

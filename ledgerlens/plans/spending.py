@@ -110,9 +110,9 @@ def financial_summary(ledger: DataFrame) -> DataFrame:
                     risk_category(F.col("min_balance")).alias("account_risk_category")))
 
 
-def customer_financial_summary(spark: SparkSession, base: str) -> DataFrame:
+def customer_financial_summary(spark: SparkSession, base: str, ledger: DataFrame | None = None) -> DataFrame:
     """Postings with category and account figures, published as a view."""
-    df = financial_summary(shared_ledger(BankTables(spark, base).trans))
+    df = financial_summary(shared_ledger(BankTables(spark, base).trans) if ledger is None else ledger)
     return publish_view(conform(df, "trans_id BIGINT, account_id BIGINT, date STRING, "
                                     "amount DECIMAL(18,2), balance DECIMAL(18,2), "
                                     "total_transactions BIGINT, total_inflows BIGINT, "
