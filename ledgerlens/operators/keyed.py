@@ -8,6 +8,9 @@ Which folder holds each part is written in a small version file. Writing the nex
 all at once: readers see the table before or after it, and a stop at any other point changes nothing. A batch that is
 applied again starts from the version before it, so it leaves the same table. Folders that no longer matter are removed
 by the run that wrote them; the version before the latest stays readable.
+
+A table can also mark what its latest batch changed. The merge sees both versions of a key anyway, so this costs no
+comparison of the table before and after.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from ledgerlens.operators.merge import file_system
 KEYS_IN_A_PART = 1 << 22
 SLICES_OF_A_PART = 16  # what one task merges at least
 _PART, _SLICE = "_part", "_slice"
+CHANGE = "_change"  # 1: the batch that wrote the part brought this row, -1: that batch replaced it, 0: it stayed
 
 
 def first_of_key(df: DataFrame, key: str, order: list[Column], within: tuple[str, ...] = ()) -> DataFrame:
@@ -36,12 +40,15 @@ def first_of_key(df: DataFrame, key: str, order: list[Column], within: tuple[str
 
 
 class KeyedTable:
-    """The table at ``path``: of the rows with one ``key``, it keeps the first in ``order``."""
+    """The table at ``path``: of the rows with one ``key``, it keeps the first in ``order``.
+
+    With ``track_changes``, :meth:`changes` tells what the latest batch brought and replaced.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, order: list[Column],
-                 keys_in_a_part: int = KEYS_IN_A_PART):
+                 keys_in_a_part: int = KEYS_IN_A_PART, track_changes: bool = False):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.key, self.order, self.width = key, order, keys_in_a_part
+        self.key, self.order, self.width, self.track_changes = key, order, keys_in_a_part, track_changes
         self._own: list[str] = []  # folders that this object wrote and has not removed
 
     def _versions(self) -> list[str]:
@@ -61,12 +68,20 @@ class KeyedTable:
                 return version["parts"]
         return {}
 
-    def _read(self, parts: dict[str, str]) -> DataFrame:
+    def _files(self, parts: dict[str, str], schema: T.StructType) -> DataFrame:
         if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(
             f"{self.path}/{folder}/{_PART}={part}" for part, folder in parts.items()))
 
+    def _read(self, parts: dict[str, str]) -> DataFrame:
+        if not self.track_changes:
+            return self._files(parts, self.schema)
+        return self._files(parts, self._marked_schema()).where(~F.col(CHANGE).eqNullSafe(-1)).drop(CHANGE)
+
+    def _marked_schema(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField(CHANGE, T.IntegerType())])
+
     def read(self) -> DataFrame:
         """The table's rows, one per key."""
         return self._read(self._parts())
@@ -75,6 +90,12 @@ class KeyedTable:
         """The whole table as it was before ``batch``, if that is the latest batch, or else as it is."""
         return self._read(self._parts(before=batch))
 
+    def changes(self, batch: int | str) -> DataFrame:
+        """What ``batch``, the latest, changed: rows it brought with 1 in ``CHANGE``, rows it replaced with -1."""
+        before = self._parts(before=batch)
+        written = {part: folder for part, folder in self._parts().items() if before.get(part) != folder}
+        return self._files(written, self._marked_schema()).where(F.col(CHANGE) != 0)
+
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_PART, F.coalesce(F.floor(F.col(self.key) / self.width), F.lit(-1)))
 
@@ -89,9 +110,19 @@ class KeyedTable:
         return self._read({part: folder for part, folder in parts.items() if part in keys})
 
     def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        both = self._with_part(stored.unionByName(rows.select(*self.schema.names)))
+        rows = rows.select(*self.schema.names)
+        if self.track_changes:
+            stored, rows = stored.withColumn("_stored", F.lit(True)), rows.withColumn("_stored", F.lit(False))
+        both = self._with_part(stored.unionByName(rows))
         dealt = both.withColumn(_SLICE, F.floor(F.col(self.key) / (self.width / SLICES_OF_A_PART))).repartition(_PART, _SLICE)
-        return first_of_key(dealt, self.key, self.order, (_PART, _SLICE)).drop(_SLICE)
+        if not self.track_changes:
+            return first_of_key(dealt, self.key, self.order, (_PART, _SLICE)).drop(_SLICE)
+        # A stored row goes before arrivals that are equal in order: they change nothing.
+        places = Window.partitionBy(_PART, _SLICE, self.key).orderBy(*self.order, F.col("_stored").desc())
+        first = F.col("_place") == 1
+        return (dealt.withColumn("_place", F.row_number().over(places)).where(first | F.col("_stored"))
+                .withColumn(CHANGE, F.when(~first, -1).when(F.col("_stored"), 0).otherwise(1))
+                .drop(_SLICE, "_place", "_stored"))
 
     def merge(self, rows: DataFrame, batch: int | str) -> None:
         """Merge a batch into the table. Batches come one after the other; only the latest may come again.

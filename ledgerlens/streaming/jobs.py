@@ -26,14 +26,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions.codes import CREDIT, OUTFLOW_TYPES
-from ledgerlens.operators.keyed import KeyedTable, first_of_key
+from ledgerlens.operators.keyed import CHANGE, KeyedTable
 from ledgerlens.operators.merge import read_batches, write_batch
 from ledgerlens.sources.tables import TRANS
 
@@ -58,9 +57,9 @@ def _start(feed: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: st
 
 # ---------------------------------------------------------------- ledger ingest
 
-def ledger_table(spark: SparkSession, path: str, schema: StructType = TRANS) -> KeyedTable:
+def ledger_table(spark: SparkSession, path: str) -> KeyedTable:
     """The ledger kept at ``path``: the newest version of each posting."""
-    return KeyedTable(spark, path, schema, "trans_id", [F.col("loaded_at").desc()])
+    return KeyedTable(spark, path, TRANS, "trans_id", [F.col("loaded_at").desc()])
 
 
 def start_ledger_ingest(feed: DataFrame, ledger: str, checkpoint: str, *,
@@ -83,28 +82,23 @@ _FLOW_SCHEMA = StructType([TRANS[c] for c in _FLOW_STATE])
 _CHANGES = "postings BIGINT, deposits DECIMAL(28,2), withdrawals DECIMAL(28,2)"
 
 
-def flow_changes(incoming: DataFrame, stored: DataFrame, grain: list[Column]) -> DataFrame:
+def flow_ledger(spark: SparkSession, state: str) -> KeyedTable:
+    """The posting versions counted so far in the change log under ``state``."""
+    return KeyedTable(spark, f"{state}/ledger", _FLOW_SCHEMA, "trans_id", [F.col("loaded_at").desc()], track_changes=True)
+
+
+def flow_changes(changed: DataFrame, grain: list[Column]) -> DataFrame:
     """Signed changes to postings, deposits and withdrawals per ``grain`` key.
 
-    ``incoming`` holds the newest arrival per ``trans_id`` of a batch,
-    ``stored`` the versions already counted. An arrival newer than
-    the stored version adds itself and removes that version; an arrival that
-    is not newer changes nothing.
+    ``changed`` holds the posting versions that a batch brought and those that they replaced. The first add themselves,
+    the others are removed.
     """
-    new = incoming.select(*_FLOW_STATE)
-    old = stored.select(*[F.col(c).alias("_old_" + c) for c in _FLOW_STATE])
-    paired = new.join(old, new.trans_id == old._old_trans_id, "left")
-    wins = paired.filter(F.col("_old_loaded_at").isNull() | (F.col("loaded_at") > F.col("_old_loaded_at")))
-    # Each winner gives one or two signed rows, without joining again.
-    versions = F.array(F.struct(F.lit(1).alias("_sign"), *_FLOW_STATE),
-                       F.struct(F.lit(-1).alias("_sign"), *[F.col("_old_" + c).alias(c) for c in _FLOW_STATE]))
-    rows = wins.select(F.explode(versions).alias("v")).select("v.*").filter(F.col("trans_id").isNotNull())
     typ = F.upper(F.trim("type"))
-    amount = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)")) * F.col("_sign")
+    amount = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)")) * F.col(CHANGE)
     zero = F.lit(0).cast("decimal(18,2)")
-    return (rows.filter(F.col("account_id").isNotNull())
+    return (changed.filter(F.col("trans_id").isNotNull() & F.col("account_id").isNotNull())
             .groupBy(*grain)
-            .agg(F.sum("_sign").cast("long").alias("postings"),
+            .agg(F.sum(CHANGE).cast("long").alias("postings"),
                  F.sum(F.when(typ == CREDIT, amount).otherwise(zero)).cast("decimal(28,2)").alias("deposits"),
                  F.sum(F.when(typ.isin(*OUTFLOW_TYPES), amount).otherwise(zero)).cast("decimal(28,2)")
                  .alias("withdrawals")))
@@ -113,21 +107,19 @@ def flow_changes(incoming: DataFrame, stored: DataFrame, grain: list[Column]) ->
 def flow_batch(batch: DataFrame, batch_id: int, state: str, grain: list[Column], ledger: KeyedTable | None = None) -> None:
     """Apply one feed batch to the flow change log kept under ``state``.
 
-    The changes follow from this batch and the versions stored before it, of which only the parts
-    with its keys are read. A replay therefore writes the same changes and the same versions again,
-    wherever it was stopped.
+    One merge finds the new versions and the ones they replace, in the parts of the ledger that have the batch's keys.
+    It starts from the versions stored before this batch, so a replay writes the same versions and the same changes
+    again, wherever it was stopped.
     """
-    ledger = ledger or ledger_table(batch.sparkSession, f"{state}/ledger", _FLOW_SCHEMA)
-    incoming = first_of_key(batch.select(*_FLOW_STATE), ledger.key, ledger.order).persist(StorageLevel.MEMORY_AND_DISK)
-    write_batch(flow_changes(incoming, ledger.touched(incoming, batch_id), grain), f"{state}/changes", batch_id)
-    ledger.merge(incoming, batch_id)
-    incoming.unpersist()
+    ledger = ledger or flow_ledger(batch.sparkSession, state)
+    ledger.merge(batch, batch_id)
+    write_batch(flow_changes(ledger.changes(batch_id), grain), f"{state}/changes", batch_id)
 
 
 def start_flow_changes(feed: DataFrame, state: str, checkpoint: str, grain: list[Column], *,
                        available_now: bool = True) -> StreamingQuery:
     """Keep the flow change log under ``state`` current with the feed."""
-    ledger = ledger_table(feed.sparkSession, f"{state}/ledger", _FLOW_SCHEMA)
+    ledger = flow_ledger(feed.sparkSession, state)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         flow_batch(batch, batch_id, state, grain, ledger)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import keep_unmatched, lookup
 from ledgerlens.operators.components import connected_components
-from ledgerlens.operators.keyed import KeyedTable
+from ledgerlens.operators.keyed import CHANGE, KeyedTable
 from ledgerlens.operators.sequence import with_previous, with_running_sum
 from ledgerlens.operators.tiling import exact_ntile, tile_of, with_global_position
 from ledgerlens.plans.households import component_labels
@@ -163,6 +163,22 @@ def test_keyed_table_reads_and_writes_only_the_parts_of_a_batch(spark):
     assert table.read().count() == 41
 
 
+def test_keyed_table_tells_what_a_batch_changed(spark):
+    t0 = dt.datetime(2021, 1, 1)
+    later = lambda days: t0 + dt.timedelta(days=days)
+    table = KeyedTable(spark, fresh_path(spark, "keyed-test"), _feed(spark, [(1, 1, t0)]).schema, "trans_id",
+                       [F.col("loaded_at").desc()], keys_in_a_part=10, track_changes=True)
+    table.merge(_feed(spark, [(k, 0, t0) for k in range(30)]), "first")
+    # A correction sent twice, a copy, an outdated row and a new key.
+    second = _feed(spark, [(12, 4, later(1)), (12, 5, later(2)), (12, 5, later(2)), (13, 0, t0), (14, 9, later(-1)), (31, 1, t0)])
+    for _ in range(2):  # applied again, it changes the same
+        table.merge(second, "second")
+        assert sorted((r.trans_id, r.amount, r[CHANGE]) for r in table.changes("second").collect()) == [
+            (12, 0, -1), (12, 5, 1), (31, 1, 1)]
+        assert sorted((r.trans_id, r.amount) for r in table.read().collect()) == [
+            (k, 5 if k == 12 else 0) for k in range(30)] + [(31, 1)]
+
+
 def test_a_part_of_a_keyed_table_is_merged_by_several_tasks(spark):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
     before = {k: spark.conf.get(k) for k in settings}
