@@ -138,10 +138,15 @@ def daily_grain() -> list[Column]:
 _KEY_TYPES = {"account_id": "BIGINT", "date": "DATE", "transaction_month": "STRING"}
 
 
-def current_flows(spark: SparkSession, state: str, keys: list[str]) -> DataFrame:
-    """Current figures per key: the change log summed, keys without postings left out."""
+def current_flows(spark: SparkSession, state: str, keys: list[str], together: str | None = None) -> DataFrame:
+    """Current figures per key: the change log summed, keys without postings left out.
+
+    ``together`` names a key whose rows are needed in one place afterwards. The sums are then made there, and a window
+    over that key needs no shuffle of its own.
+    """
     schema = StructType.fromDDL(", ".join(f"{k} {_KEY_TYPES[k]}" for k in keys) + ", " + _CHANGES)
-    return (read_batches(spark, f"{state}/changes", schema)
+    changes = read_batches(spark, f"{state}/changes", schema)
+    return ((changes.repartition(together) if together else changes)
             .groupBy(*keys)
             .agg(F.sum("postings").alias("postings"), F.sum("deposits").alias("deposits"),
                  F.sum("withdrawals").alias("withdrawals"))
@@ -258,9 +263,10 @@ def run_monthly_flows(spark: SparkSession, feed: str, state: str, *,
                     F.col("withdrawals").cast("decimal(28,2)").alias("withdrawals")))
 
 
-def _daily(spark: SparkSession, feed: str, state: str, files_per_trigger: int | None) -> DataFrame:
+def _daily(spark: SparkSession, feed: str, state: str, files_per_trigger: int | None,
+           together: str | None = None) -> DataFrame:
     _run_flows(spark, feed, state, daily_grain(), files_per_trigger)
-    return current_flows(spark, f"{state}/flows", ["account_id", "date"])
+    return current_flows(spark, f"{state}/flows", ["account_id", "date"], together)
 
 
 def run_daily_account_activity(spark: SparkSession, feed: str, state: str, *,
@@ -274,7 +280,7 @@ def run_daily_account_activity(spark: SparkSession, feed: str, state: str, *,
 def run_activity_sessions(spark: SparkSession, feed: str, state: str, *,
                           gap_days: int = SESSION_GAP_DAYS, files_per_trigger: int | None = None) -> DataFrame:
     """Activity sessions per account, from the daily flows the stream keeps current."""
-    daily = _daily(spark, feed, state, files_per_trigger)
+    daily = _daily(spark, feed, state, files_per_trigger, together="account_id")
     return activity_sessions(daily, gap_days).select("account_id", "session_start", "session_end",
                                                      "postings")
 

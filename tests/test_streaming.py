@@ -138,6 +138,13 @@ def test_activity_sessions(spark, rows):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_sessions_bring_an_account_together_once(spark, rows, capsys):
+    feed, state = fresh_path(spark, "feed-test"), fresh_path(spark, "state-test")
+    _write_feed(spark, rows[:60], feed, files=1)
+    jobs.run_activity_sessions(spark, feed, state).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(account_id") == 1
+
+
 def test_overdraft_alerts_once(spark, rows):
     got = _resumed(spark, rows, jobs.run_overdraft_alerts)
     first = {}
