@@ -6,7 +6,8 @@ into them, and writes them to a new folder. Other parts stay as they are.
 
 Which folder holds each part is written in a small version file. Writing the next one is what makes a batch visible,
 all at once: readers see the table before or after it, and a stop at any other point changes nothing. A batch that is
-applied again starts from the version before it, so it leaves the same table. Folders that no longer matter are removed
+applied again starts from the version before it, so it leaves the same table. The file also notes how many keys a part
+has, and a stored table keeps that number. Folders that no longer matter are removed
 by the run that wrote them; the version before the latest stays readable.
 
 A table can also mark what its latest batch changed. The merge sees both versions of a key anyway, so this costs no
@@ -24,8 +25,9 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators.merge import file_system
 
-KEYS_IN_A_PART = 1 << 22
-SLICES_OF_A_PART = 16  # what one task merges at least
+KEYS_IN_A_PART = 1 << 19  # the fewer, the fewer rows a batch writes again besides its own
+UNNOTED_KEYS_IN_A_PART = 1 << 22  # of stored tables whose versions do not tell
+SLICES_OF_A_PART = 4  # what one task merges at least
 _PART, _SLICE = "_part", "_slice"
 CHANGE = "_change"  # 1: the batch that wrote the part brought this row, -1: that batch replaced it, 0: it stayed
 
@@ -64,6 +66,7 @@ class KeyedTable:
             stream = fs.open(file)
             version = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
             stream.close()
+            self.width = version.get("keys_in_a_part", UNNOTED_KEYS_IN_A_PART)
             if before is None or version["batch"] != str(before):
                 return version["parts"]
         return {}
@@ -146,7 +149,7 @@ class KeyedTable:
         fs, target = file_system(self.spark, f"{self.path}/versions/{int(latest[0][:-5]) + 1:012d}.json")
         draft = path(f"{self.path}/versions/{uuid.uuid4().hex}.tmp")
         out = fs.create(draft)
-        out.write(bytearray(json.dumps({"batch": str(batch), "parts": parts}).encode()))
+        out.write(bytearray(json.dumps({"batch": str(batch), "parts": parts, "keys_in_a_part": self.width}).encode()))
         out.close()
         if not fs.rename(draft, target):
             raise RuntimeError(f"another run changed {self.path} at the same time")

@@ -7,6 +7,7 @@ NULL sort keys, copies, and keys with no partner rows.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 from collections import defaultdict
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.joins import keep_unmatched, lookup
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.keyed import CHANGE, KeyedTable
+from ledgerlens.operators.merge import file_system
 from ledgerlens.operators.sequence import with_previous, with_running_sum
 from ledgerlens.operators.tiling import exact_ntile, tile_of, with_global_position
 from ledgerlens.plans.households import component_labels
@@ -163,6 +165,30 @@ def test_keyed_table_reads_and_writes_only_the_parts_of_a_batch(spark):
     assert table.read().count() == 41
 
 
+def test_new_postings_leave_those_of_distant_keys_as_stored(spark):
+    t0 = dt.datetime(2021, 1, 1)
+    table = KeyedTable(spark, fresh_path(spark, "keyed-test"), _feed(spark, [(1, 1, t0)]).schema, "trans_id", [F.col("loaded_at").desc()])
+    table.merge(_feed(spark, [(k, 0, t0) for k in range(0, 4_000_000, 500_000)]), "first")
+    assert table.touched(_feed(spark, [(3_500_001, 0, t0)]), "second").count() <= 2
+
+
+def test_stored_table_keeps_the_width_of_its_parts(spark):
+    t0 = dt.datetime(2021, 1, 1)
+    schema, order, path = _feed(spark, [(1, 1, t0)]).schema, [F.col("loaded_at").desc()], fresh_path(spark, "keyed-test")
+    first = KeyedTable(spark, path, schema, "trans_id", order, keys_in_a_part=1 << 22)
+    first.merge(_feed(spark, [(1, 0, t0), (3_000_000, 0, t0)]), "first")
+    KeyedTable(spark, path, schema, "trans_id", order).merge(_feed(spark, [(3_000_000, 5, t0 + dt.timedelta(days=1))]), "second")
+    assert sorted((r.trans_id, r.amount) for r in first.read().collect()) == [(1, 0), (3_000_000, 5)]
+    # A version file as it was before it told the width.
+    old = json.dumps({"batch": "second", "parts": first._parts()})
+    fs, file = file_system(spark, f"{path}/versions/{2:012d}.json")
+    out = fs.create(file)
+    out.write(bytearray(old.encode()))
+    out.close()
+    KeyedTable(spark, path, schema, "trans_id", order).merge(_feed(spark, [(3_000_000, 7, t0 + dt.timedelta(days=2))]), "third")
+    assert sorted((r.trans_id, r.amount) for r in first.read().collect()) == [(1, 0), (3_000_000, 7)]
+
+
 def test_keyed_table_tells_what_a_batch_changed(spark):
     t0 = dt.datetime(2021, 1, 1)
     later = lambda days: t0 + dt.timedelta(days=days)
